@@ -45,7 +45,12 @@ def join_region_left(df: DataFrame, indicators: DataFrame, on: Sequence[str] | s
 
 
 def join_orphans_anti(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
-    """Rows of ``fact`` whose key has no equal key in ``dim``; NULL keys are always orphans."""
+    """Rows of ``fact`` whose key has no equal key in ``dim``; NULL keys are always orphans.
+
+    NULL-key rows bypass the join: they can never match, and sending them
+    through the shuffle would put every one of them in the same task.
+    """
     dk = dim_key or key
     keys = dim.select(F.col(dk).alias("_orphan_key")).filter(F.col("_orphan_key").isNotNull()).distinct()
-    return fact.join(keys, fact[key] == keys["_orphan_key"], "left_anti")
+    known = fact.filter(F.col(key).isNotNull()).join(keys, F.col(key) == keys["_orphan_key"], "left_anti")
+    return known.unionByName(fact.filter(F.col(key).isNull()))

@@ -23,19 +23,26 @@ def _kll_functions(dtype: str):
 
 
 def quantile_sketches(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETCH_K,
-                      fanout: int = DEFAULT_MERGE_FANOUT) -> DataFrame:
-    """One row holding a merged KLL quantile sketch per column (column name -> sketch).
-
-    Each map task builds one sketch per column (the group key is constant within a
-    task, so partial aggregation emits a single buffer per task); the sketches are
-    merged in ``fanout`` groups and then once more.  No reducer ever receives a
-    sketch from every task, so the merge stays bounded however many tasks read
-    the data.  NULLs (and NaN) are ignored.
+                      fanout: int = DEFAULT_MERGE_FANOUT, by: Sequence[str] = ()) -> DataFrame:
+    """Merged KLL quantile sketches, one column per input column, one row per ``by`` group.
+
+    Each map task builds one sketch per column and group (the task salt is
+    constant within a task, so partial aggregation emits one buffer per task);
+    the sketches are merged within ``fanout`` salt groups and then once more.  No
+    reducer receives a sketch from every task, even for a group holding a large
+    share of the rows.  NULLs (and NaN) are ignored.
     """
     dtypes = dict(df.dtypes)
-    level1 = df.groupBy((F.spark_partition_id() % fanout).alias("_sketch_group")).agg(
+    salt = (F.spark_partition_id() % fanout).alias("_sketch_group")
+    level1 = df.groupBy(*by, salt).agg(
         *[_kll_functions(dtypes[c])[0](F.col(c).cast(_kll_functions(dtypes[c])[3]), k).alias(c) for c in cols])
-    return level1.agg(*[_kll_functions(dtypes[c])[1](c, k).alias(c) for c in cols])
+    merge = [_kll_functions(dtypes[c])[1](c, k).alias(c) for c in cols]
+    return level1.groupBy(*by).agg(*merge) if by else level1.agg(*merge)
+
+
+def sketch_quantile(sketch: Column | str, dtype: str, q: float) -> Column:
+    """A stored value at normalised rank ``q`` of a merged sketch built from a ``dtype`` column."""
+    return _kll_functions(dtype)[2](sketch, F.lit(q))
 
 
 def agg_median(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETCH_K, prefix: str = "median_") -> DataFrame:
@@ -65,39 +72,42 @@ def impute_median(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETCH_K)
                   .drop(*[f"_median_{c}" for c in cols]))
 
 
-def exact_lower_median(df: DataFrame, value: Column | str, k: int = DEFAULT_SKETCH_K,
+def exact_lower_median(df: DataFrame, value: str, by: Sequence[str] = (), k: int = DEFAULT_SKETCH_K,
                        margin: float = 2e-4) -> DataFrame:
-    """Exact lower median (the value at ascending rank ceil(n/2)) and the non-NULL count.
-
-    Distributed selection in two passes: a merged sketch brackets the target
-    rank between two values (``margin`` either side, four times the sketch's
-    error), then only the distinct values inside that bracket are counted and
-    ranked.  The bracket holds about 2 * margin * n rows, so no task sees the
-    whole column.  NaN ranks above every number.  Returns one row
-    (non_null_count, median); median is NULL when there are no values.
+    """Exact lower median (the value at ascending rank ceil(n/2)) and non-NULL count per group.
+
+    Distributed selection in two passes: merged sketches bracket the target
+    rank of each group between two values (``margin`` either side, four times
+    the sketch's error), then only the distinct values inside a bracket are
+    counted and ranked, in a window partitioned by group.  A bracket holds about
+    2 * margin * n rows, so no task sees a whole column.  NaN ranks above every
+    number.  Returns ``by`` + (non_null_count, median); median is NULL for n = 0.
     """
-    v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    vals = df.select(v.alias("v")).filter(F.col("v").isNotNull())
-    numbers = vals.filter(~F.isnan("v"))
-    sketch = quantile_sketches(numbers, ["v"], k)
+    keys = list(by)
+    vals = df.select(*keys, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    sketch = quantile_sketches(vals.filter(~F.isnan("v")), ["v"], k, by=keys)
     lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
-    bracket = sketch.select(F.kll_sketch_get_quantile_double("v", F.lit(lo_q)).alias("lo"),
-                            F.kll_sketch_get_quantile_double("v", F.lit(hi_q)).alias("hi"))
-    counts = vals.agg(F.count("*").alias("n"), F.count_if(F.isnan("v")).alias("nan"))
-    # With NaN present the upper bound opens up to include them (NaN sorts last).
-    stats = counts.crossJoin(bracket).select(
-        "n", F.coalesce("lo", F.lit(float("nan"))).alias("lo"),
+    bracket = sketch.select(*keys, sketch_quantile("v", "double", lo_q).alias("lo"),
+                            sketch_quantile("v", "double", hi_q).alias("hi"))
+    counts = vals.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if(F.isnan("v")).alias("nan"))
+    # NaN sorts last: when a group holds NaN the bracket's upper end opens up to include them.
+    joined = counts.join(bracket, keys, "left") if keys else counts.crossJoin(bracket)
+    stats = joined.select(
+        *keys, "n", F.coalesce("lo", F.lit(float("nan"))).alias("lo"),
         F.when(F.col("nan") > 0, F.lit(float("nan"))).otherwise(F.col("hi")).alias("hi"),
         F.ceil(F.col("n") / 2).alias("target"))
-    marked = vals.crossJoin(F.broadcast(stats))
-    below = marked.filter(F.col("v") < F.col("lo")).agg(F.count("*").alias("below"))
+    marked = vals.join(F.broadcast(stats), keys) if keys else vals.crossJoin(F.broadcast(stats))
+    below = marked.filter(F.col("v") < F.col("lo")).groupBy(*keys).agg(F.count("*").alias("below"))
     inside = (marked.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                    .groupBy("v").agg(F.count("*").alias("cnt")))
-    ranked = (inside.crossJoin(F.broadcast(below)).crossJoin(F.broadcast(stats.select("target")))
-                    .withColumn("upto", F.col("below") + F.sum("cnt").over(
-                        Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    median = ranked.filter(F.col("upto") >= F.col("target")).agg(F.min("v").alias("median"))
-    return stats.select("n").crossJoin(median).select(F.col("n").alias("non_null_count"), "median")
+                    .groupBy(*keys, "v", "target").agg(F.count("*").alias("cnt")))
+    inside = inside.join(below, keys, "left") if keys else inside.crossJoin(below)
+    running = F.sum("cnt").over(Window.partitionBy(*keys).orderBy("v")
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = inside.withColumn("upto", F.coalesce(F.col("below"), F.lit(0)) + running)
+    median = ranked.filter(F.col("upto") >= F.col("target")).groupBy(*keys).agg(F.min("v").alias("median"))
+    result = stats.select(*keys, F.col("n").alias("non_null_count"))
+    return (result.join(median, keys, "left") if keys else result.crossJoin(median)).select(
+        *keys, "non_null_count", "median")
 
 
 def agg_counts(df: DataFrame, key: Sequence[str] | str, predicates: dict[str, Column] | None = None) -> DataFrame:
