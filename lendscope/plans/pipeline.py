@@ -1,0 +1,67 @@
+"""The medallion refresh: bronze, then silver from bronze, then gold from silver.
+
+Each layer is written (overwrite) before the next one reads it back, so every
+layer starts from stored files rather than a growing lineage, and a failure
+leaves the earlier layers in place.  The applicant-keyed silver tables are
+bucketed on applicant_id with one bucket count, so the gold joins read
+co-partitioned inputs and need no shuffle.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from lendscope.plans.bronze import BRONZE_COMMENTS, bronze_table
+from lendscope.plans.gold import GOLD_COMMENT, risk_features
+from lendscope.plans.silver import CLEANERS, SILVER_COMMENTS, CleaningOptions, Silver
+from lendscope.plans.star import DIMENSION_COMMENTS, star_from
+from lendscope.session import checkpoint_root
+from lendscope.sources.parquet import sink_table
+
+REFRESH_SCHEMA = StructType([StructField("layer", StringType(), False),
+                             StructField("table_name", StringType(), False),
+                             StructField("row_count", LongType(), False)])
+
+APPLICANT_KEYED = ("applicant_profiles", "credit_applications", "credit_history", "loan_details")
+
+
+def default_target(spark: SparkSession) -> str:
+    """Table root under the shared folder the session names for checkpoints."""
+    return f"{checkpoint_root(spark)}/lendscope/tables"
+
+
+def medallion_refresh(spark: SparkSession, source_dir: str, target: str | None = None,
+                      database: str | None = None, buckets: int = 64, now: datetime | None = None) -> DataFrame:
+    """Rebuild all 19 tables in layer order and report the rows written per table.
+
+    Writes replace earlier contents, so a rerun on unchanged input gives the
+    same counts.  ``buckets`` should grow with the data (about one bucket per
+    128-256 MB of a silver table).
+    """
+    root = (target or default_target(spark)).rstrip("/")
+    run_time = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    written: list[tuple[str, str, int]] = []
+
+    def write(layer: str, name: str, df: DataFrame, comment: str, bucket_col: str | None = None) -> DataFrame:
+        stored = sink_table(df, name, comment, database=database, path=f"{root}/{name}",
+                            bucket_by=(buckets, bucket_col) if bucket_col else None)
+        written.append((layer, name, stored.count()))
+        return stored
+
+    bronze = {t: write("bronze", f"bronze_{t}", bronze_table(spark, source_dir, t, run_time), BRONZE_COMMENTS[t])
+              for t in CLEANERS}
+    options = CleaningOptions(run_time)
+    silver_tables = {}
+    for t, clean in CLEANERS.items():
+        silver_tables[t] = write("silver", f"silver_{t}", clean(bronze[t], options), SILVER_COMMENTS[t],
+                                 "applicant_id" if t in APPLICANT_KEYED else None)
+    silver = Silver(silver_tables["applicant_profiles"], silver_tables["credit_applications"],
+                    silver_tables["credit_history"], silver_tables["loan_details"],
+                    silver_tables["economic_indicators"])
+    write("gold", "gold_risk_features", risk_features(silver, run_time), GOLD_COMMENT)
+    for name, df in star_from(silver).as_dict().items():
+        write("gold", name, df, DIMENSION_COMMENTS[name])
+    return spark.createDataFrame(written, REFRESH_SCHEMA)

@@ -9,6 +9,7 @@ independently of the Spark code.  Queries that carry a run time, estimate
 from __future__ import annotations
 
 from lendscope.plans import audits, checks, insights, reports, silver, star
+from lendscope.streaming import monitors
 
 _SILVER = f"WITH {silver.SILVER_TABLES_SQL}"
 _STAR = f"WITH {silver.SILVER_TABLES_SQL}, {star.STAR_SQL_CTES}"
@@ -38,6 +39,9 @@ def reference_sql() -> dict[str, str]:
         "indicator_trend_by_region": f"{_STAR} {insights.INDICATOR_TREND_BY_REGION_SELECT}",
         "silver_contract_checks": f"{_SILVER} {checks.SILVER_CONTRACT_CHECKS_SELECT}",
         "gold_contract_checks": f"{_STAR} {checks.GOLD_CONTRACT_CHECKS_SELECT}",
+        "yearly_intake_by_region": monitors.YEARLY_INTAKE_BY_REGION_SQL,
+        "daily_landing_counts": monitors.DAILY_LANDING_COUNTS_SQL,
+        "streaming_flag_counts": monitors.STREAMING_FLAG_COUNTS_SQL,
     }
     for name in ("dim_applicant", "dim_loan", "dim_credit", "dim_economic", "dim_time", "dim_property",
                  "dim_location", "fact_loan_application"):

@@ -44,11 +44,14 @@ def scan_table(spark: SparkSession, name: str, database: str | None = None) -> D
 
 
 def sink_table(df: DataFrame, name: str, comment: str, database: str | None = None, path: str | None = None,
-               fmt: str = "parquet", partition_by: Iterable[str] = ()) -> DataFrame:
+               fmt: str = "parquet", partition_by: Iterable[str] = (),
+               bucket_by: tuple[int, str] | None = None) -> DataFrame:
     """Replace a named table with ``df`` and attach a comment; returns the stored table.
 
     ``path`` places the table's files in a shared location (an external table);
-    without it the session's warehouse is used.
+    without it the session's warehouse is used.  ``bucket_by`` = (buckets,
+    column) stores rows hash-bucketed and sorted on the column, so later joins
+    on it between tables with the same bucket count need no shuffle.
     """
     spark = df.sparkSession
     qualified = f"{database}.{name}" if database else name
@@ -58,6 +61,8 @@ def sink_table(df: DataFrame, name: str, comment: str, database: str | None = No
     parts = list(partition_by)
     if parts:
         writer = writer.partitionBy(*parts)
+    if bucket_by:
+        writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(qualified)
