@@ -35,14 +35,17 @@ def quantile_sketches(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETC
     dtypes = dict(df.dtypes)
     salt = (F.spark_partition_id() % fanout).alias("_sketch_group")
     level1 = df.groupBy(*by, salt).agg(
-        *[_kll_functions(dtypes[c])[0](F.col(c).cast(_kll_functions(dtypes[c])[3]), k).alias(c) for c in cols])
+        *[_kll_functions(dtypes[c])[0](F.col(c).cast(_kll_functions(dtypes[c])[3]), k).alias(c) for c in cols],
+        *[F.count_if(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))).alias(f"{c}__n") for c in cols])
     merge = [_kll_functions(dtypes[c])[1](c, k).alias(c) for c in cols]
+    merge += [F.sum(f"{c}__n").alias(f"{c}__n") for c in cols]
     return level1.groupBy(*by).agg(*merge) if by else level1.agg(*merge)
 
 
-def sketch_quantile(sketch: Column | str, dtype: str, q: float) -> Column:
-    """A stored value at normalised rank ``q`` of a merged sketch built from a ``dtype`` column."""
-    return _kll_functions(dtype)[2](sketch, F.lit(q))
+def sketch_quantile(sketch: str, dtype: str, q: float) -> Column:
+    """A stored value at normalised rank ``q`` of a merged sketch column built from a ``dtype``
+    column; NULL when the sketch holds no values."""
+    return F.when(F.col(f"{sketch}__n") > 0, _kll_functions(dtype)[2](sketch, F.lit(q)))
 
 
 def agg_median(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETCH_K, prefix: str = "median_") -> DataFrame:
@@ -54,7 +57,7 @@ def agg_median(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETCH_K, pr
     """
     dtypes = dict(df.dtypes)
     sketches = quantile_sketches(df, cols, k)
-    return sketches.select(*[_kll_functions(dtypes[c])[2](c, F.lit(0.5)).cast(dtypes[c]).alias(f"{prefix}{c}")
+    return sketches.select(*[sketch_quantile(c, dtypes[c], 0.5).cast(dtypes[c]).alias(f"{prefix}{c}")
                              for c in cols])
 
 
