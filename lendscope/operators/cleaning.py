@@ -36,12 +36,13 @@ def cast_safe(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     target takes the integer part (360.5 gives 360).  Other types use ``try_cast``.
     """
     exprs: dict[str, Column] = {}
+    stored = dict(df.dtypes)
     for name, dtype in types.items():
         col = F.col(name)
         if dtype == "double":
-            exprs[name] = parse_decimal(col) if dict(df.dtypes)[name] == "string" else col.try_cast("double")
+            exprs[name] = parse_decimal(col) if stored[name] == "string" else col.try_cast("double")
         elif dtype == "int":
-            exprs[name] = parse_integer(col) if dict(df.dtypes)[name] == "string" else col.try_cast("int")
+            exprs[name] = parse_integer(col) if stored[name] == "string" else col.try_cast("int")
         else:
             exprs[name] = col.try_cast(dtype)
     return df.withColumns(exprs)
@@ -68,7 +69,8 @@ def null_out_of_range(df: DataFrame, bounds: Mapping[str, tuple[float | None, fl
 
 def fill_constant(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULLs with constants, keeping each column's type."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(dict(df.dtypes)[c])) for c, v in defaults.items()})
+    stored = dict(df.dtypes)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(stored[c])) for c, v in defaults.items()})
 
 
 def filter_required_key(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -95,7 +97,8 @@ def ensure_columns(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
     Presence is tested case-insensitively, since Spark resolves names that way.
     """
-    missing = {c: F.lit(v) for c, v in defaults.items() if find_column(df, c) is None}
+    present = {c.lower() for c in df.columns}
+    missing = {c: F.lit(v) for c, v in defaults.items() if c.lower() not in present}
     return df.withColumns(missing) if missing else df
 
 
