@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.risk import DEFAULT_PROBABILITIES, FACT_RISK_LABELS
+from lendscope.operators.stats import rank_descending
 from lendscope.plans.silver import CleaningOptions, build_silver
 from lendscope.plans.star import fact_with_attributes
 
@@ -81,14 +82,18 @@ def risk_correlation(facts: DataFrame) -> DataFrame:
 
 
 def regional_risk(facts: DataFrame) -> DataFrame:
-    """Risk mix per region, ranked by high-risk share (ties share a rank)."""
+    """Risk mix per region, ranked by high-risk share (ties share a rank).
+
+    The number of distinct regions grows with dirty data, so the rank is
+    computed distributed rather than in a single-task window.
+    """
     high, medium, low = FACT_RISK_LABELS
     per = facts.groupBy("region").agg(
         F.count(F.lit(1)).alias("loan_count"), F.count_if(F.col("risk_category") == high).alias("high_count"),
         F.count_if(F.col("risk_category") == medium).alias("medium_count"),
         F.count_if(F.col("risk_category") == low).alias("low_count"))
     per = per.withColumn("high_share", _safe_ratio(F.col("high_count"), F.col("loan_count")))
-    return per.withColumn("risk_rank", F.rank().over(Window.orderBy(F.col("high_share").desc())).cast("int"))
+    return rank_descending(per, "high_share", "risk_rank")
 
 
 def high_risk_borrowers(facts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:

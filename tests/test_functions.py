@@ -76,3 +76,18 @@ def test_risk_score_is_monotone_and_bounded(spark):
             if s2 <= s and d2 >= d:
                 assert v2 >= v
     assert math.isclose(got[(300, 90.0)], 100)
+
+
+def test_distributed_rank_matches_a_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from lendscope.operators.stats import rank_descending
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice([None, 0.0, 0.5, 1.0, rnd.random()])) for i in range(500)]
+    df = spark.createDataFrame(rows, "id int, v double")
+    got = {r.id: r.rank for r in rank_descending(df, "v", partitions=7).collect()}
+    expected = {r.id: r.rank for r in df.select(
+        "id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("rank")).collect()}
+    assert got == expected
