@@ -75,6 +75,13 @@ def impute_median(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETCH_K)
                   .drop(*[f"_median_{c}" for c in cols]))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL; the left side's key columns are kept."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    cond = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def exact_lower_median(df: DataFrame, value: str, by: Sequence[str] = (), k: int = DEFAULT_SKETCH_K,
                        margin: float = 2e-4) -> DataFrame:
     """Exact lower median (the value at ascending rank ceil(n/2)) and non-NULL count per group.
@@ -94,22 +101,22 @@ def exact_lower_median(df: DataFrame, value: str, by: Sequence[str] = (), k: int
                             sketch_quantile("v", "double", hi_q).alias("hi"))
     counts = vals.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if(F.isnan("v")).alias("nan"))
     # NaN sorts last: when a group holds NaN the bracket's upper end opens up to include them.
-    joined = counts.join(bracket, keys, "left") if keys else counts.crossJoin(bracket)
+    joined = _join_null_safe(counts, bracket, keys, "left") if keys else counts.crossJoin(bracket)
     stats = joined.select(
         *keys, "n", F.coalesce("lo", F.lit(float("nan"))).alias("lo"),
         F.when(F.col("nan") > 0, F.lit(float("nan"))).otherwise(F.col("hi")).alias("hi"),
         F.ceil(F.col("n") / 2).alias("target"))
-    marked = vals.join(F.broadcast(stats), keys) if keys else vals.crossJoin(F.broadcast(stats))
+    marked = _join_null_safe(vals, F.broadcast(stats), keys) if keys else vals.crossJoin(F.broadcast(stats))
     below = marked.filter(F.col("v") < F.col("lo")).groupBy(*keys).agg(F.count("*").alias("below"))
     inside = (marked.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
                     .groupBy(*keys, "v", "target").agg(F.count("*").alias("cnt")))
-    inside = inside.join(below, keys, "left") if keys else inside.crossJoin(below)
+    inside = _join_null_safe(inside, below, keys, "left") if keys else inside.crossJoin(below)
     running = F.sum("cnt").over(Window.partitionBy(*keys).orderBy("v")
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = inside.withColumn("upto", F.coalesce(F.col("below"), F.lit(0)) + running)
     median = ranked.filter(F.col("upto") >= F.col("target")).groupBy(*keys).agg(F.min("v").alias("median"))
     result = stats.select(*keys, F.col("n").alias("non_null_count"))
-    return (result.join(median, keys, "left") if keys else result.crossJoin(median)).select(
+    return (_join_null_safe(result, median, keys, "left") if keys else result.crossJoin(median)).select(
         *keys, "non_null_count", "median")
 
 

@@ -293,11 +293,10 @@ def approx_income_quantiles_by_region(spark: SparkSession, source_dir: str, k: i
     profiles = read_raw(spark, source_dir, "applicant_profiles").select(
         normalize("region").alias("region"), parse_decimal("income").alias("income"))
     incomes = profiles.filter(F.col("income").isNotNull())
-    counts = incomes.groupBy("region").agg(F.count(F.lit(1)).alias("incomes"))
     sketches = quantile_sketches(incomes, ["income"], k, by=["region"])
-    quantiles = sketches.select("region", *[sketch_quantile("income", "double", q).alias(f"p{int(q * 100)}")
-                                            for q in (0.1, 0.5, 0.9)])
-    return counts.join(quantiles, "region", "left").select("region", "incomes", "p10", "p50", "p90")
+    return sketches.select("region", F.col("income__n").alias("incomes"),
+                           *[sketch_quantile("income", "double", q).alias(f"p{int(q * 100)}")
+                             for q in (0.1, 0.5, 0.9)])
 
 
 def approx_score_deciles(spark: SparkSession, source_dir: str, k: int = 16384) -> DataFrame:

@@ -124,11 +124,11 @@ def test_exact_lower_median_matches_brute_force(spark):
     import random
     rnd = random.Random(7)
     values = [rnd.choice([rnd.randint(0, 50), None, 7]) for _ in range(2001)] + [float("nan")] * 3
-    df = spark.createDataFrame([(("a" if i % 3 else "b"), v if v is None else float(v))
+    df = spark.createDataFrame([(("a" if i % 3 else None), v if v is None else float(v))
                                 for i, v in enumerate(values)], "g string, v double")
     got = {r.g: (r.non_null_count, r.median) for r in exact_lower_median(df, "v", by=["g"]).collect()}
-    for g in ("a", "b"):
-        vals = [float(v) for i, v in enumerate(values) if v is not None and ("a" if i % 3 else "b") == g]
+    for g in ("a", None):
+        vals = [float(v) for i, v in enumerate(values) if v is not None and ("a" if i % 3 else None) == g]
         vals.sort(key=lambda x: (x != x, x))
         expected = vals[-(-len(vals) // 2) - 1]
         assert got[g][0] == len(vals)
