@@ -29,6 +29,13 @@ def rename_key(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
+def project_columns(df: DataFrame, columns: Sequence[str | Column] | Mapping[str, str | Column]) -> DataFrame:
+    """Select columns in order; a mapping gives output name -> source column (or expression)."""
+    if isinstance(columns, Mapping):
+        return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in columns.items()])
+    return df.select(*columns)
+
+
 def cast_safe(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast to ``double`` or ``int`` without failing: unreadable values become NULL.
 

@@ -141,6 +141,13 @@ def fail_range(col: str, lo: float | None = None, hi: float | None = None) -> Co
     return F.count_if(bad)
 
 
+def check_non_empty(spark: SparkSession, name: str) -> DataFrame:
+    """A stored table exists and has at least one row (reads at most one row)."""
+    exists = spark.catalog.tableExists(name)
+    failed = 1 if not exists or spark.table(name).limit(1).count() == 0 else 0
+    return spark.createDataFrame([(name, "non_empty", failed, failed == 0)], CHECK_SCHEMA)
+
+
 def missing_columns(df: DataFrame, cols: Sequence[str]) -> int:
     """How many of ``cols`` are absent from the schema (a schema lookup, no data read)."""
     present = {c.lower() for c in df.columns}

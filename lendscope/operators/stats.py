@@ -82,6 +82,28 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])
 
 
+def impute_median_by(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: int = DEFAULT_SKETCH_K,
+                     max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Fill NULLs with the median of the row's group (or of the whole table when ``by`` is empty).
+
+    This replaces a median over a window partitioned by ``by``: a window sends
+    each group (the whole table when unpartitioned) through one task, while
+    tree-merged sketches keep every group's work spread out.  The per-group
+    medians are broadcast back when their row count is proven small, else
+    joined by shuffle.  NULL group keys form their own group.
+    """
+    if not by:
+        return impute_median(df, cols, k)
+    from lendscope.operators.joins import broadcast_if_small
+    dtypes = dict(df.dtypes)
+    sketches = quantile_sketches(df, cols, k, by=by)
+    medians = sketches.select(*by, *[sketch_quantile(c, dtypes[c], 0.5).cast(dtypes[c]).alias(f"_median_{c}")
+                                     for c in cols])
+    joined = _join_null_safe(df, broadcast_if_small(medians, max_broadcast_rows), by, "left")
+    return (joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in cols})
+                  .drop(*[f"_median_{c}" for c in cols]).select(*df.columns))
+
+
 def exact_lower_median(df: DataFrame, value: str, by: Sequence[str] = (), k: int = DEFAULT_SKETCH_K,
                        margin: float = 2e-4) -> DataFrame:
     """Exact lower median (the value at ascending rank ceil(n/2)) and non-NULL count per group.
