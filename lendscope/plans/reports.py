@@ -134,6 +134,38 @@ def credit_behavior(facts: DataFrame) -> DataFrame:
         F.avg("debt_to_income_ratio").alias("avg_dti"), F.avg("loan_to_income_ratio").alias("avg_loan_to_income"))
 
 
+def loan_size_mix(facts: DataFrame) -> DataFrame:
+    """Loans and amounts per year and loan size category, with each category's share of the year."""
+    per = facts.groupBy("year", "loan_size_category").agg(F.count(F.lit(1)).alias("loan_count"),
+                                                           F.sum("loan_amount").alias("total_loan_amount"))
+    year_total = F.sum("loan_count").over(Window.partitionBy("year"))
+    return per.withColumn("share_of_year", _safe_ratio(F.col("loan_count"), year_total))
+
+
+def rate_vs_market(facts: DataFrame) -> DataFrame:
+    """Per risk category: how application rates compare with the region's market rate that year.
+
+    priced_count counts rows with a market rate; the gap and above-market share are over those rows.
+    """
+    priced = F.col("market_rate").isNotNull() & F.col("rate_of_interest").isNotNull()
+    gap = F.when(priced, F.col("rate_of_interest") - F.col("market_rate"))
+    return facts.groupBy("risk_category").agg(
+        F.count(F.lit(1)).alias("loan_count"), F.count_if(priced).alias("priced_count"),
+        F.avg(gap).alias("avg_rate_gap"),
+        _safe_ratio(F.count_if(priced & (F.col("rate_of_interest") > F.col("market_rate"))),
+                    F.count_if(priced)).alias("above_market_share"))
+
+
+def report_loan_size_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan size mix per year."""
+    return loan_size_mix(_facts(spark, source_dir))
+
+
+def report_rate_vs_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Application rates against regional market rates per risk category."""
+    return rate_vs_market(_facts(spark, source_dir))
+
+
 def report_risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans and amounts per risk category."""
     return risk_distribution(_facts(spark, source_dir))
@@ -186,6 +218,19 @@ def report_credit_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL of each report, as the final SELECT over the silver and star CTEs.
 REPORT_SELECTS = {
+    "report_loan_size_mix": """
+SELECT year, loan_size_category, count(*) AS loan_count, sum(loan_amount) AS total_loan_amount,
+       count(*) / sum(count(*)) OVER (PARTITION BY year) AS share_of_year
+FROM fact_wide GROUP BY year, loan_size_category""",
+    "report_rate_vs_market": """
+SELECT risk_category, count(*) AS loan_count,
+       count(*) FILTER (WHERE market_rate IS NOT NULL AND rate_of_interest IS NOT NULL) AS priced_count,
+       avg(CASE WHEN market_rate IS NOT NULL AND rate_of_interest IS NOT NULL
+                THEN rate_of_interest - market_rate END) AS avg_rate_gap,
+       count(*) FILTER (WHERE market_rate IS NOT NULL AND rate_of_interest > market_rate)
+         / nullif(count(*) FILTER (WHERE market_rate IS NOT NULL AND rate_of_interest IS NOT NULL), 0)
+         AS above_market_share
+FROM fact_wide GROUP BY risk_category""",
     "report_risk_distribution": """
 SELECT risk_category, count(*) AS loan_count, count(*) / sum(count(*)) OVER () AS loan_share,
        sum(loan_amount) AS total_loan_amount, avg(loan_amount) AS avg_loan_amount

@@ -39,8 +39,8 @@ FACT_COLUMNS = [
 ]
 
 # Dimension attributes carried next to the fact for reporting (same values a join by key returns).
-REPORT_ATTRIBUTES = ["age", "income", "region", "loan_type", "loan_purpose", "loan_term", "credit_score",
-                     "credit_score_band"]
+REPORT_ATTRIBUTES = ["age", "income", "region", "loan_type", "loan_purpose", "loan_term", "loan_size_category",
+                     "credit_score", "credit_score_band", "market_rate"]
 
 
 def applicant_key(col: str = "applicant_id"):
@@ -132,12 +132,13 @@ def fact_with_attributes(silver: Silver) -> DataFrame:
     apps = silver.applications.select("applicant_id", "year", "rate_of_interest", "application_status")
     profiles = _known(silver.profiles).select("applicant_id", "age", "income", "region")
     loans = _known(silver.loans).select("applicant_id", "loan_amount", "loan_to_value", "loan_type",
-                                        "loan_purpose", "loan_term")
+                                        "loan_purpose", "loan_term", "loan_size_category")
     history = (_known(silver.history).filter(F.col("credit_score").isNotNull())
                .select("applicant_id", "credit_score", "credit_score_band", "debt_to_income_ratio",
                        F.col("risk_category").alias("history_risk")))
     joined = apps.join(profiles, "applicant_id").join(loans, "applicant_id").join(history, "applicant_id")
-    economic = dim_economic_from(silver).select("region", "year", "economic_key")
+    economic = dim_economic_from(silver).select("region", "year", "economic_key",
+                                                F.col("avg_interest_rate").alias("market_rate"))
     joined = joined.join(broadcast_if_small(economic), ["region", "year"], "left")
     risk = (F.when(F.col("history_risk") == SILVER_RISK_LABELS[0], F.lit(FACT_RISK_LABELS[0]))
              .when(F.col("history_risk") == SILVER_RISK_LABELS[1], F.lit(FACT_RISK_LABELS[1]))
@@ -283,7 +284,8 @@ fact_wide AS (
            AS risk_score,
          CASE h.risk_category WHEN 'HIGH_RISK' THEN 'High' WHEN 'MEDIUM_RISK' THEN 'Medium'
               WHEN 'LOW_RISK' THEN 'Low' END AS risk_category,
-         p.age, p.income, p.region, l.loan_type, l.loan_purpose, l.loan_term, h.credit_score, h.credit_score_band
+         p.age, p.income, p.region, l.loan_type, l.loan_purpose, l.loan_term, l.loan_size_category, h.credit_score,
+         h.credit_score_band, e.avg_interest_rate AS market_rate
   FROM silver_credit_applications a
   JOIN silver_applicant_profiles p ON a.applicant_id = p.applicant_id
   JOIN silver_loan_details l ON a.applicant_id = l.applicant_id
