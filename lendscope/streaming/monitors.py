@@ -84,22 +84,31 @@ def yearly_intake_by_region(spark: SparkSession, source_dir: str, target: str |
     return _run(spark, "yearly_intake_by_region", intake_updates(stream), ["year", "region"], target, checkpoint)
 
 
-def landing_updates(stream: DataFrame) -> DataFrame:
-    """Rows per UTC landing day (tumbling window on received_at) and application id."""
+def landing_updates(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Rows per UTC landing day (tumbling window on received_at) and application id.
+
+    With ``watermark`` (e.g. "3 days") the state of days older than the
+    watermark is dropped, which bounds state on a long-running stream; rows
+    whose landing time is older than the watermark are then ignored, so leave
+    it unset when files may land far out of order.
+    """
+    if watermark:
+        stream = stream.withWatermark("received_at", watermark)
     return (stream.groupBy(F.window("received_at", "1 day").start.alias("day_start"), "application_id")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def daily_landing_counts(spark: SparkSession, source_dir: str, target: str | None = None,
-                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                         watermark: str | None = None) -> DataFrame:
     """Rows, distinct applications and NULL-id rows landing per UTC day.
 
     The stream keeps one running count per (day, application id); the distinct
     count per day is then a plain aggregate over that compact state.
     """
     stream = read_application_stream(spark, table_path(source_dir, "credit_applications"), max_files_per_trigger)
-    per_id = _run(spark, "daily_landing_counts", landing_updates(stream), ["day_start", "application_id"],
-                  target, checkpoint)
+    per_id = _run(spark, "daily_landing_counts", landing_updates(stream, watermark),
+                  ["day_start", "application_id"], target, checkpoint)
     return per_id.groupBy("day_start").agg(
         F.sum("rows").alias("rows"), F.count("application_id").alias("distinct_applications"),
         F.coalesce(F.sum(F.when(F.col("application_id").isNull(), F.col("rows"))), F.lit(0)).alias("null_id_rows"))

@@ -66,3 +66,11 @@ def test_monitors_match_batch_results_after_a_restart(spark, testdata, tmp_path)
     assert joined.filter((F.col("received_at") != F.col("m")) | (F.col("versions") != F.col("v"))).count() == 0
     flags = out["flags"].groupBy().sum("row_count").collect()[0][0]
     assert flags == known.count()
+
+
+def test_daily_counts_with_a_watermark_on_ordered_landings(spark, testdata, tmp_path):
+    source = str(tmp_path / "source")
+    raw = land(spark, testdata, f"{source}/credit_applications.parquet", range(2016, 2026))
+    out = daily_landing_counts(spark, source, target=str(tmp_path / "daily"), checkpoint=str(tmp_path / "ckpt"),
+                               max_files_per_trigger=1, watermark="3 days")
+    assert out.agg(F.sum("rows")).collect()[0][0] == raw.count()
