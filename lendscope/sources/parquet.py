@@ -57,6 +57,9 @@ def sink_table(df: DataFrame, name: str, comment: str, database: str | None = No
     qualified = f"{database}.{name}" if database else name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if bucket_by:
+        # One task per bucket, so each bucket is one file rather than one file per task and bucket.
+        df = df.repartition(bucket_by[0], bucket_by[1])
     writer = df.write.mode("overwrite").format(fmt)
     parts = list(partition_by)
     if parts:
