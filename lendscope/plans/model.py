@@ -42,7 +42,7 @@ def training_frame(facts: DataFrame) -> DataFrame:
     return facts.select(*cols)
 
 
-def model_pipeline() -> Pipeline:
+def model_stages() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
@@ -68,7 +68,7 @@ def train(facts: DataFrame) -> TrainedModel:
     """
     checkpoint_root(facts.sparkSession)
     frame = training_frame(facts).checkpoint(eager=True)
-    model = model_pipeline().fit(frame.filter(~F.col("held_out")))
+    model = model_stages().fit(frame.filter(~F.col("held_out")))
     return TrainedModel(model, frame)
 
 

@@ -14,7 +14,7 @@ from lendscope.plans import bronze, gold, insights, silver, star
 from lendscope.plans.bronze import BRONZE_COMMENTS
 from lendscope.plans.gold import GOLD_COMMENT
 from lendscope.plans.insights import QUARANTINE_COMMENT
-from lendscope.plans.pipeline import APPLICANT_KEYED, default_target
+from lendscope.plans.refresh import APPLICANT_KEYED, default_target
 from lendscope.plans.silver import SILVER_COMMENTS
 from lendscope.plans.star import DIMENSION_COMMENTS
 from lendscope.sources.parquet import sink_table

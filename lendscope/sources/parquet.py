@@ -143,6 +143,18 @@ def schema_problems(table: str, stored: StructType, declared: StructType) -> lis
     return problems
 
 
+def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Reorder and cast a source to its declared schema (by name), dropping extra columns.
+
+    A declared column that is missing raises ``SchemaMismatch``; a column that
+    cannot be cast safely fails when the plan is analysed.
+    """
+    missing = [p for p in schema_problems("source", df.schema, schema) if p[2] == "MISSING"]
+    if missing:
+        raise SchemaMismatch("missing columns: " + ", ".join(p[1] for p in missing))
+    return df.to(schema)
+
+
 def schema_conformance(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, StructType]],
                        strict: bool = False) -> DataFrame:
     """One row per missing, extra or mistyped column; strict mode raises on any problem.

@@ -32,6 +32,7 @@ def test_checks_fail_on_bad_rows(spark):
 
 def test_source_checks_report_missing_and_corrupt_paths(spark, testdata, tmp_path):
     corrupt = tmp_path / "corrupt.parquet"
+    # A deliberately corrupt file, made up for the test.
     corrupt.write_bytes(b"made up for the test: not parquet")
     rows = source_checks(spark, os.path.join(testdata, "sf0.001"),
                          extra=[("missing", str(tmp_path / "nothing")), ("corrupt", str(corrupt))]).collect()
@@ -52,3 +53,13 @@ def test_schema_conformance(spark, testdata):
     assert ("loan_amount", "EXTRA") in rows
     with pytest.raises(SchemaMismatch):
         schema_conformance(spark, path, declared, strict=True)
+
+
+def test_schema_enforcement_casts_by_name_and_rejects_missing_columns(spark):
+    from lendscope.sources.parquet import enforce_schema
+    df = spark.createDataFrame([("x", 1)], "region string, year int")
+    target = StructType([StructField("year", LongType()), StructField("region", StringType())])
+    out = enforce_schema(df, target)
+    assert out.dtypes == [("year", "bigint"), ("region", "string")]
+    with pytest.raises(SchemaMismatch):
+        enforce_schema(df, StructType([StructField("absent", StringType())]))

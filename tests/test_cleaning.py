@@ -1,4 +1,7 @@
-"""The silver cleaning rules on hand-made rows (edge cases, NULLs, repeats)."""
+"""The silver cleaning rules on hand-made rows (edge cases, NULLs, repeats).
+
+Every applicant, application and loan row here is made up for the test.
+"""
 
 from datetime import datetime
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.plans.bronze import bronze_credit_applications
 from lendscope.plans.fallback import silver_error_fallback
-from lendscope.plans.pipeline import medallion_refresh
+from lendscope.plans.refresh import medallion_refresh
 from lendscope.sources.parquet import SourceError, table_comment
 
 
