@@ -99,8 +99,14 @@ def model_location(spark: SparkSession) -> str:
 def default_probability_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Train, save the model (its stages carry the feature list) and report held-out quality."""
     trained = train(fact_with_attributes(build_silver(spark, source_dir, CleaningOptions())))
-    trained.model.write().overwrite().save(model_path or model_location(spark))
-    return held_out_metrics(score(trained))
+    path = model_path or model_location(spark)
+    trained.model.write().overwrite().save(path)
+    features = NUMERIC_FEATURES + [f"{c}_missing" for c in NUMERIC_FEATURES] + CATEGORICAL_FEATURES
+    spark.createDataFrame([(i, f) for i, f in enumerate(features)], "position int, feature string") \
+        .write.mode("overwrite").parquet(f"{path}/feature_list")
+    metrics = held_out_metrics(score(trained))
+    metrics.write.mode("overwrite").parquet(f"{path}/held_out_metrics")
+    return spark.read.parquet(f"{path}/held_out_metrics")
 
 
 def default_probability_scores(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lendscope.plans.bronze import BRONZE_COMMENTS, bronze_table
 from lendscope.plans.gold import GOLD_COMMENT, risk_features
+from lendscope.operators.quality import dq_expectations
+from lendscope.plans.insights import INDICATOR_EXPECTATIONS
 from lendscope.plans.silver import CLEANERS, SILVER_COMMENTS, CleaningOptions, Silver
 from lendscope.plans.star import DIMENSION_COMMENTS, star_from
 from lendscope.session import checkpoint_root
@@ -58,10 +60,18 @@ def medallion_refresh(spark: SparkSession, source_dir: str, target: str | None =
     for t, clean in CLEANERS.items():
         silver_tables[t] = write("silver", f"silver_{t}", clean(bronze[t], options), SILVER_COMMENTS[t],
                                  "applicant_id" if t in APPLICANT_KEYED else None)
+    # Expectations are counted on the stored indicators (a fixed-size table) right after their write.
+    sink_table(dq_expectations(silver_tables["economic_indicators"], INDICATOR_EXPECTATIONS),
+               "silver_economic_indicators_expectations",
+               "Expectation results of the stored silver economic indicators, recorded with each write",
+               database=database, path=f"{root}/silver_economic_indicators_expectations")
     silver = Silver(silver_tables["applicant_profiles"], silver_tables["credit_applications"],
                     silver_tables["credit_history"], silver_tables["loan_details"],
                     silver_tables["economic_indicators"])
     write("gold", "gold_risk_features", risk_features(silver, run_time), GOLD_COMMENT)
+    qualified = f"{database}.gold_risk_features" if database else "gold_risk_features"
+    view = f"{database}.risk_features" if database else "risk_features"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {qualified}")
     for name, df in star_from(silver).as_dict().items():
         write("gold", name, df, DIMENSION_COMMENTS[name])
     return spark.createDataFrame(written, REFRESH_SCHEMA)

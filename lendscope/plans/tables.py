@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.plans import bronze, gold, insights, silver, star
 from lendscope.plans.bronze import BRONZE_COMMENTS
 from lendscope.plans.gold import GOLD_COMMENT
-from lendscope.plans.insights import QUARANTINE_COMMENT
+from lendscope.operators.quality import dq_expectations
+from lendscope.plans.insights import INDICATOR_EXPECTATIONS, QUARANTINE_COMMENT
 from lendscope.plans.refresh import APPLICANT_KEYED, default_target
 from lendscope.plans.silver import SILVER_COMMENTS
 from lendscope.plans.star import DIMENSION_COMMENTS
 from lendscope.sources.parquet import sink_table
 
 DEFAULT_BUCKETS = 64
+EXPECTATIONS_TABLE = "silver_economic_indicators_expectations"
+EXPECTATIONS_COMMENT = "Expectation results of the stored silver economic indicators, recorded with each write"
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame, comment: str, target: str | None = None,
@@ -62,8 +65,12 @@ def bronze_economic_indicators(spark: SparkSession, source_dir: str, target: str
 
 def _silver(spark: SparkSession, source_dir: str, table: str, target: str | None) -> DataFrame:
     built = getattr(silver, f"silver_{table}")(spark, source_dir)
-    return publish(spark, f"silver_{table}", built, SILVER_COMMENTS[table], target,
-                   "applicant_id" if table in APPLICANT_KEYED else None)
+    stored = publish(spark, f"silver_{table}", built, SILVER_COMMENTS[table], target,
+                     "applicant_id" if table in APPLICANT_KEYED else None)
+    if table == "economic_indicators":
+        publish(spark, EXPECTATIONS_TABLE, dq_expectations(stored, INDICATOR_EXPECTATIONS), EXPECTATIONS_COMMENT,
+                target)
+    return stored
 
 
 def silver_applicant_profiles(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -92,8 +99,10 @@ def silver_economic_indicators(spark: SparkSession, source_dir: str, target: str
 
 
 def gold_risk_features(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write and return the risk feature table."""
-    return publish(spark, "gold_risk_features", gold.gold_risk_features(spark, source_dir), GOLD_COMMENT, target)
+    """Write and return the risk feature table (also reachable as the view ``risk_features``)."""
+    stored = publish(spark, "gold_risk_features", gold.gold_risk_features(spark, source_dir), GOLD_COMMENT, target)
+    spark.sql("CREATE OR REPLACE VIEW risk_features AS SELECT * FROM gold_risk_features")
+    return stored
 
 
 def _dimension(spark: SparkSession, source_dir: str, name: str, target: str | None) -> DataFrame:

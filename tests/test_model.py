@@ -16,6 +16,8 @@ def test_held_out_quality(spark, testdata, tmp_path):
     base_loss = -(base * math.log(base) + (1 - base) * math.log(1 - base))
     assert m.test_log_loss < base_loss
     assert os.path.isdir(tmp_path / "model" / "stages")
+    assert spark.read.parquet(str(tmp_path / "model" / "feature_list")).count() == 15
+    assert spark.read.parquet(str(tmp_path / "model" / "held_out_metrics")).count() == 1
     scores = default_probability_scores(spark, path, target=str(tmp_path / "scores"))
     held = scores.filter("held_out").agg(F.avg("default_probability").alias("p"), F.count("*").alias("n")).collect()[0]
     assert held.n == m.test_rows and abs(held.p - base) <= 0.03

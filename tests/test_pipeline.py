@@ -39,6 +39,10 @@ def test_refresh_writes_all_layers_in_order_and_reruns_the_same(spark, testdata,
     second = medallion_refresh(spark, path, target=str(tmp_path / "tables"), buckets=4).collect()
     assert {r.table_name: r.row_count for r in second} == counts
     assert "landed" in table_comment(spark, "bronze_loan_details")
+    expectations = {r.expectation: r for r in spark.table("silver_economic_indicators_expectations").collect()}
+    assert set(expectations) == {"valid_region", "valid_year", "valid_property_value", "valid_interest_rate"}
+    assert all(r.passed_rows + r.failed_rows == counts["silver_economic_indicators"] for r in expectations.values())
+    assert spark.table("risk_features").count() == counts["gold_risk_features"]
     fact = spark.table("fact_loan_application")
     dims = spark.table("dim_applicant")
     assert fact.join(dims, "applicant_key", "left_anti").count() == 0
