@@ -152,23 +152,37 @@ def agg_counts(df: DataFrame, key: Sequence[str] | str, predicates: dict[str, Co
     return df.agg(*exprs)
 
 
-def rank_descending(df: DataFrame, value: str, out: str = "rank", partitions: int = 64) -> DataFrame:
+def rank_descending(df: DataFrame, value: str, out: str = "rank", partitions: int = 64,
+                    domain: tuple[float, float] | None = None, buckets: int = 1024) -> DataFrame:
     """Add ``out`` = 1 + the number of rows with a strictly greater ``value`` (ties share a rank).
 
     A global ``rank()`` window runs in one task.  Here the distinct values are
-    counted, range-partitioned in descending order, ranked within each range,
-    and shifted by the row count of all earlier ranges (a table with one row
-    per range, broadcast back).  NULL values rank after every number.
+    counted and split into ordered parts, ranked within each part, and shifted
+    by the row count of all higher parts (a table with one row per part,
+    broadcast back).  With a known ``domain`` the parts are equal-width value
+    buckets; otherwise they come from a descending range partitioning (which
+    samples its input once).  NULL ranks after every number, NaN before.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rank_n"))
-    ranged = (counts.repartitionByRange(partitions, F.col(value).desc_nulls_last())
-              .withColumn("_rank_part", F.spark_partition_id()))
-    within = Window.partitionBy("_rank_part").orderBy(F.col(value).desc_nulls_last()).rowsBetween(
+    v = F.col(value)
+    if domain is not None:
+        lo, hi = domain
+        width = (hi - lo) / buckets
+        bucket = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(buckets - 1))
+        part = (F.when(v.isNull(), F.lit(-1)).when(F.isnan(v), F.lit(buckets))
+                .otherwise(bucket).cast("int"))
+        ranged = counts.withColumn("_rank_part", part)
+        part_order = F.col("_rank_part").desc()
+    else:
+        ranged = (counts.repartitionByRange(partitions, v.desc_nulls_last())
+                  .withColumn("_rank_part", F.spark_partition_id()))
+        part_order = F.col("_rank_part").asc()
+    within = Window.partitionBy("_rank_part").orderBy(v.desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_rank_before", F.coalesce(F.sum("_rank_n").over(within), F.lit(0)))
     per_part = ranged.groupBy("_rank_part").agg(F.sum("_rank_n").alias("_rank_part_n"))
     offsets = per_part.withColumn("_rank_offset", F.coalesce(F.sum("_rank_part_n").over(
-        Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        Window.orderBy(part_order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     ranks = (local.join(F.broadcast(offsets.select("_rank_part", "_rank_offset")), "_rank_part")
              .select(F.col(value).alias("_rank_value"),
                      (F.lit(1) + F.col("_rank_offset") + F.col("_rank_before")).cast("int").alias(out)))

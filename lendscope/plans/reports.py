@@ -93,7 +93,7 @@ def regional_risk(facts: DataFrame) -> DataFrame:
         F.count_if(F.col("risk_category") == medium).alias("medium_count"),
         F.count_if(F.col("risk_category") == low).alias("low_count"))
     per = per.withColumn("high_share", _safe_ratio(F.col("high_count"), F.col("loan_count")))
-    return rank_descending(per, "high_share", "risk_rank")
+    return rank_descending(per, "high_share", "risk_rank", domain=(0.0, 1.0))
 
 
 def high_risk_borrowers(facts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:

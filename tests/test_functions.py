@@ -88,6 +88,8 @@ def test_distributed_rank_matches_a_window_rank(spark):
     rows = [(i, rnd.choice([None, 0.0, 0.5, 1.0, rnd.random()])) for i in range(500)]
     df = spark.createDataFrame(rows, "id int, v double")
     got = {r.id: r.rank for r in rank_descending(df, "v", partitions=7).collect()}
+    bucketed = {r.id: r.rank for r in rank_descending(df, "v", domain=(0.0, 1.0), buckets=5).collect()}
     expected = {r.id: r.rank for r in df.select(
         "id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("rank")).collect()}
     assert got == expected
+    assert bucketed == expected
