@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.risk import DEFAULT_PROBABILITIES, FACT_RISK_LABELS
 from lendscope.operators.stats import rank_descending
+from lendscope.session import checkpoint_root
 from lendscope.plans.silver import CleaningOptions, build_silver
 from lendscope.plans.star import fact_with_attributes
 
@@ -93,6 +94,10 @@ def regional_risk(facts: DataFrame) -> DataFrame:
         F.count_if(F.col("risk_category") == medium).alias("medium_count"),
         F.count_if(F.col("risk_category") == low).alias("low_count"))
     per = per.withColumn("high_share", _safe_ratio(F.col("high_count"), F.col("loan_count")))
+    # The ranking reads the per-region rows several times; store them once (one row per region)
+    # in the shared checkpoint folder instead of recomputing the fact for every read.
+    checkpoint_root(per.sparkSession)
+    per = per.checkpoint(eager=True)
     return rank_descending(per, "high_share", "risk_rank", domain=(0.0, 1.0))
 
 
