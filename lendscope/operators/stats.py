@@ -105,41 +105,66 @@ def impute_median_by(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
 
 
 def exact_lower_median(df: DataFrame, value: str, by: Sequence[str] = (), k: int = DEFAULT_SKETCH_K,
-                       margin: float = 2e-4) -> DataFrame:
+                       margin: float = 2e-4, grid: int = 1000) -> DataFrame:
     """Exact lower median (the value at ascending rank ceil(n/2)) and non-NULL count per group.
 
-    Distributed selection in two passes: merged sketches bracket the target
-    rank of each group between two values (``margin`` either side, four times
-    the sketch's error), then only the distinct values inside a bracket are
-    counted and ranked, in a window partitioned by group.  A bracket holds about
-    2 * margin * n rows, so no task sees a whole column.  NaN ranks above every
-    number.  Returns ``by`` + (non_null_count, median); median is NULL for n = 0.
+    Distributed selection: a merged sketch brackets each group's target rank
+    between two values (``margin`` either side, four times the sketch's
+    error); a second sketch over the values inside that bracket, read at a
+    grid of ``grid`` + 1 ranks, narrows it again by about ``grid`` / 2.  Only
+    the distinct values inside the final bracket are counted and ranked, in a
+    window partitioned by group, so that window holds a tiny fraction of a
+    group's values.  NaN ranks above every number (groups holding NaN keep the
+    first bracket, opened up to NaN).  Returns ``by`` + (non_null_count,
+    median); median is NULL for n = 0.
     """
     keys = list(by)
+
+    def join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        return _join_null_safe(left, right, keys, how) if keys else left.crossJoin(right)
+
     vals = df.select(*keys, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    sketch = quantile_sketches(vals.filter(~F.isnan("v")), ["v"], k, by=keys)
+    numbers = vals.filter(~F.isnan("v"))
+    sketch = quantile_sketches(numbers, ["v"], k, by=keys)
     lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
     bracket = sketch.select(*keys, sketch_quantile("v", "double", lo_q).alias("lo"),
                             sketch_quantile("v", "double", hi_q).alias("hi"))
     counts = vals.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if(F.isnan("v")).alias("nan"))
-    # NaN sorts last: when a group holds NaN the bracket's upper end opens up to include them.
-    joined = _join_null_safe(counts, bracket, keys, "left") if keys else counts.crossJoin(bracket)
-    stats = joined.select(
-        *keys, "n", F.coalesce("lo", F.lit(float("nan"))).alias("lo"),
-        F.when(F.col("nan") > 0, F.lit(float("nan"))).otherwise(F.col("hi")).alias("hi"),
-        F.ceil(F.col("n") / 2).alias("target"))
-    marked = _join_null_safe(vals, F.broadcast(stats), keys) if keys else vals.crossJoin(F.broadcast(stats))
+    first = join(counts, bracket, "left").select(*keys, "n", "nan", "lo", "hi",
+                                                 F.ceil(F.col("n") / 2).alias("target"))
+
+    # Second level: where the first bracket exists and no NaN is involved, sketch the values inside it.
+    marked1 = join(numbers, F.broadcast(first.filter((F.col("nan") == 0) & F.col("lo").isNotNull())))
+    below1 = marked1.filter(F.col("v") < F.col("lo")).groupBy(*keys).agg(F.count("*").alias("below1"))
+    inner = quantile_sketches(marked1.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+                              .select(*keys, "v"), ["v"], k, by=keys)
+    ranks = F.array(*[F.lit(i / grid) for i in range(grid + 1)])
+    inner = inner.select(*keys, F.col("v__n").alias("n_in"),
+                         F.when(F.col("v__n") > 0, F.kll_sketch_get_quantile_double("v", ranks)).alias("qs"))
+    refined = join(join(first, inner, "left"), below1, "left")
+    fraction = (F.col("target") - F.coalesce(F.col("below1"), F.lit(0))) / F.col("n_in")
+    step = F.lit(float(grid))
+    i_lo = F.least(F.greatest(F.floor((fraction - F.lit(margin)) * step), F.lit(0)), step).cast("int")
+    i_hi = F.least(F.greatest(F.ceil((fraction + F.lit(margin)) * step), F.lit(0)), step).cast("int")
+    usable = F.col("qs").isNotNull() & (F.col("n_in") > 0)
+    stats = refined.select(
+        *keys, "n", "target",
+        F.when(usable, F.element_at("qs", i_lo + 1)).otherwise(
+            F.coalesce("lo", F.lit(float("nan")))).alias("lo"),
+        F.when(usable, F.element_at("qs", i_hi + 1)).when(F.col("nan") > 0, F.lit(float("nan")))
+         .otherwise(F.col("hi")).alias("hi"))
+
+    marked = join(vals, F.broadcast(stats))
     below = marked.filter(F.col("v") < F.col("lo")).groupBy(*keys).agg(F.count("*").alias("below"))
     inside = (marked.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
                     .groupBy(*keys, "v", "target").agg(F.count("*").alias("cnt")))
-    inside = _join_null_safe(inside, below, keys, "left") if keys else inside.crossJoin(below)
+    inside = join(inside, below, "left")
     running = F.sum("cnt").over(Window.partitionBy(*keys).orderBy("v")
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = inside.withColumn("upto", F.coalesce(F.col("below"), F.lit(0)) + running)
     median = ranked.filter(F.col("upto") >= F.col("target")).groupBy(*keys).agg(F.min("v").alias("median"))
     result = stats.select(*keys, F.col("n").alias("non_null_count"))
-    return (_join_null_safe(result, median, keys, "left") if keys else result.crossJoin(median)).select(
-        *keys, "non_null_count", "median")
+    return join(result, median, "left").select(*keys, "non_null_count", "median")
 
 
 def agg_counts(df: DataFrame, key: Sequence[str] | str, predicates: dict[str, Column] | None = None) -> DataFrame:

@@ -139,3 +139,15 @@ def test_exact_lower_median_matches_brute_force(spark):
     empty = spark.createDataFrame([(None,)], "v double")
     row = exact_lower_median(empty, "v").collect()[0]
     assert row.non_null_count == 0 and row.median is None
+
+
+def test_exact_median_when_both_sketch_levels_are_approximate(spark):
+    import random
+    rnd = random.Random(11)
+    rows = [(g, float(rnd.randint(0, 5000)) if rnd.random() > 0.05 else None)
+            for g in ("x", "y") for _ in range(20000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_lower_median(df, "v", by=["g"], k=200, margin=0.05, grid=100).collect()}
+    for g in ("x", "y"):
+        vals = sorted(v for gg, v in rows if gg == g and v is not None)
+        assert got[g] == vals[-(-len(vals) // 2) - 1]
