@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from lendscope.session import scratch_dir
 
@@ -63,6 +67,32 @@ def in_slices(batches: Iterator[pd.DataFrame], text_column: str, size: int = 2_0
             yield batch.iloc[start:end]
 
 
+def with_columns(docs: DataFrame, text_column: str, added: dict[str, pa.DataType],
+                 prepare: Callable[[], Callable[[pa.RecordBatch], list]], size: int = 2_000_000) -> DataFrame:
+    """Add columns computed from whole texts; all other columns pass through as they are.
+
+    Each task calls ``prepare`` once and then its result for batches of about ``size`` bytes of
+    text, which returns the values of each added column. Columns of these names are replaced.
+    """
+    kept = docs.drop(*added)
+    schema = StructType([*kept.schema.fields, *[StructField(n, from_arrow_type(t)) for n, t in added.items()]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = prepare()
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lengths = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False)
+            part = np.cumsum(lengths.astype(np.int64)) // size
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                rows = batch.slice(start, end - start)
+                new = [pa.array(values, t) for values, t in zip(compute(rows), added.values())]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], [*rows.schema.names, *added])
+
+    return kept.mapInArrow(run, schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of the 64-bit integers that spreads every input bit (works in place)."""
     x ^= x >> U64(32)

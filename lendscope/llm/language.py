@@ -11,14 +11,12 @@ bounded sample of labelled documents; prediction reads every text in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import in_slices, read_table
+from lendscope.llm.common import read_table, with_columns
 
 UNITS = 12  # per direction
 WINDOW = 24  # bytes after which a long word starts afresh
@@ -209,14 +207,13 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None, text_column:
     Texts that are missing or have no letter are ``und`` with a score of 0, as is every text
     without a network. Columns of these names that the documents have already are replaced.
     """
-    kept = docs.drop("lang_pred", "score")
-    schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     sent = docs.sparkSession.sparkContext.broadcast(network)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         words = sent.value and _Words(sent.value)
-        for part in in_slices(batches, text_column):
-            texts = [t if isinstance(t, str) and any(c.isalpha() for c in t) else None for t in part[text_column]]
+
+        def predict(rows: pa.RecordBatch) -> list:
+            texts = [t if t and any(c.isalpha() for c in t) else None for t in rows.column(text_column).to_pylist()]
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             known = [i for i, t in enumerate(texts) if t is not None] if words is not None else []
             if known:
@@ -224,9 +221,10 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None, text_column:
                 scores[known] = chances.max(1)
                 for i, best in zip(known, chances.argmax(1)):
                     names[i] = words.network.languages[best]
-            yield part.assign(lang_pred=names, score=scores)
+            return [names, scores]
+        return predict
 
-    return kept.mapInPandas(run, schema)
+    return with_columns(docs, text_column, {"lang_pred": pa.string(), "score": pa.float64()}, prepare)
 
 
 def held_out(id_column: str = "doc_id") -> Column:

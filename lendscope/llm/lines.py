@@ -18,12 +18,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import cuckoo
-from lendscope.llm.common import in_slices, keyed, known_id, read_table, stored, text_bytes
+from lendscope.llm.common import in_slices, read_table, stored, text_bytes, with_columns
 
 SHARD_KEYS = 100_000  # frequent lines a shard is laid out for
 SHARD_BUCKETS = 1 << 16  # room for 262,144 lines, so that a shard can grow
@@ -123,82 +124,77 @@ def _member(tables: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _without_lines(dropped: Callable[[pd.DataFrame, list[list[bytes]]], np.ndarray]):
+def _without_lines(docs: DataFrame, text_column: str, dropped: Callable[[pa.RecordBatch, list[list[bytes]]], np.ndarray]) -> DataFrame:
     """Rebuild texts; ``dropped`` marks the lines to drop among all lines of the given rows."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in in_slices(batches, "text"):
-            lines = [text_bytes(t).split(b"\n") for t in part["text"]]
-            sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-            gone = np.split(dropped(part, lines), np.cumsum(sizes)[:-1])
-            yield pd.DataFrame({
-                "id": part["id"], "text_hash": part["text_hash"], "n_lines": sizes, "n_dropped": [int(g.sum()) for g in gone],
-                "kept_text": [b"\n".join([x for x, g in zip(own, marks.tolist()) if not g]).decode("utf-8", "surrogatepass")
-                              if marks.any() else (t or "") for t, own, marks in zip(part["text"], lines, gone)]})
-    return run
-
-
-def drop_frequent_lines(docs: DataFrame, index: LineIndex, id_column: str = "doc_id",
-                        text_column: str = "text") -> DataFrame:
+    def rebuild(rows: pa.RecordBatch) -> list:
+        texts = rows.column(text_column).to_pylist()
+        lines = [text_bytes(t).split(b"\n") for t in texts]
+        sizes = [len(own) for own in lines]
+        gone = np.split(dropped(rows, lines), np.cumsum(sizes)[:-1])
+        kept = [b"\n".join([x for x, g in zip(own, marks.tolist()) if not g]).decode() if marks.any() else t or ""
+                for t, own, marks in zip(texts, lines, gone)]
+        return [sizes, [int(marks.sum()) for marks in gone], kept]
+
+    return with_columns(docs, text_column, {"n_lines": pa.int64(), "n_dropped": pa.int64(), "kept_text": pa.string()}, lambda: rebuild)
+
+
+def drop_frequent_lines(docs: DataFrame, index: LineIndex, text_column: str = "text") -> DataFrame:
     """Remove every line that at least ``index.min_documents`` indexed documents hold.
 
-    The documents must be part of the index. Returns per row: the id, ``text_hash`` (of the
-    input text), ``n_lines``, ``n_dropped`` and ``kept_text``, the other lines joined by line
-    feeds. Blank lines always stay. A missing or empty text is one blank line; the rows of a
-    repeated document are cleaned alike.
+    The documents must be part of the index. Adds ``n_lines``, ``n_dropped`` and ``kept_text``, the
+    other lines joined by line feeds; columns of these names that the documents have are replaced.
+    Blank lines always stay. A missing or empty text is one blank line.
     """
-    spark, texts = docs.sparkSession, keyed(docs, id_column, text_column)
-    row = "id long, text_hash long, n_lines long, n_dropped long, kept_text string"
-    frequent = f"n_docs >= {index.min_documents}"
-    cleaned = None
-    if index.shards * SHARD_BUCKETS * cuckoo.SLOTS * 4 <= SENT_BYTES:
-        shards = np.zeros((index.shards, SHARD_BUCKETS, cuckoo.SLOTS), np.uint32)
-        for shard, cells in index.filters.toLocalIterator():
-            shards[shard] = np.frombuffer(cells, np.uint32).reshape(-1, cuckoo.SLOTS)
-        sent = spark.sparkContext.broadcast(shards)
-
-        def mistaken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                keys = np.zeros(len(rows), KEY)
-                keys["high"], keys["low"] = rows["high"], rows["low"]
-                yield rows[_member(sent.value, keys)]
-
-        others = index.counts.where(f"not ({frequent})").select("high", "low")
-        wrong = others.mapInPandas(mistaken, "high long, low long").limit(SENT_BYTES // 64 + 1).collect()
-        if len(wrong) <= SENT_BYTES // 64:
-            exceptions = np.array([tuple(r) for r in wrong], KEY)
-
-            def by_filter(part: pd.DataFrame, lines: list[list[bytes]]) -> np.ndarray:
-                keys = line_keys([x for own in lines for x in own])
-                hit = _member(sent.value, keys) & ((keys["high"] != 0) | (keys["low"] != 0))
-                hit[hit] = ~np.isin(keys[hit], exceptions)
-                return hit
-
-            cleaned = texts.mapInPandas(_without_lines(by_filter), row)
-    if cleaned is None:
-        cleaned = _cleaned_by_join(texts, index.counts.where(frequent), row)
-    return cleaned.select(known_id("id").alias(id_column), "text_hash", "n_lines", "n_dropped", "kept_text")
-
-
-def _cleaned_by_join(texts: DataFrame, frequent: DataFrame, row: str) -> DataFrame:
+    spark, frequent = docs.sparkSession, f"n_docs >= {index.min_documents}"
+    if index.shards * SHARD_BUCKETS * cuckoo.SLOTS * 4 > SENT_BYTES:
+        return _cleaned_by_join(docs, text_column, index.counts.where(frequent))
+    shards = np.zeros((index.shards, SHARD_BUCKETS, cuckoo.SLOTS), np.uint32)
+    for shard, cells in index.filters.toLocalIterator():
+        shards[shard] = np.frombuffer(cells, np.uint32).reshape(-1, cuckoo.SLOTS)
+    sent = spark.sparkContext.broadcast(shards)
+
+    def mistaken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            keys = np.zeros(len(rows), KEY)
+            keys["high"], keys["low"] = rows["high"], rows["low"]
+            yield rows[_member(sent.value, keys)]
+
+    others = index.counts.where(f"not ({frequent})").select("high", "low")
+    wrong = others.mapInPandas(mistaken, "high long, low long").limit(SENT_BYTES // 64 + 1).collect()
+    if len(wrong) > SENT_BYTES // 64:
+        return _cleaned_by_join(docs, text_column, index.counts.where(frequent))
+    exceptions = np.array([tuple(r) for r in wrong], KEY)
+
+    def by_filter(rows: pa.RecordBatch, lines: list[list[bytes]]) -> np.ndarray:
+        keys = line_keys([x for own in lines for x in own])
+        hit = _member(sent.value, keys) & ((keys["high"] != 0) | (keys["low"] != 0))
+        hit[hit] = ~np.isin(keys[hit], exceptions)
+        return hit
+
+    return _without_lines(docs, text_column, by_filter)
+
+
+def _cleaned_by_join(docs: DataFrame, text_column: str, frequent: DataFrame) -> DataFrame:
     """The same result by joining each line with the frequent lines, whatever their number."""
     def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in in_slices(batches, "text"):
-            for doc, text_hash, text in zip(part["id"], part["text_hash"], part["text"]):
+            for text_hash, text in zip(part["_hash"], part["text"]):
                 keys = line_keys(text_bytes(text).split(b"\n"))
-                yield pd.DataFrame({"id": doc, "text_hash": text_hash, "line": np.arange(len(keys)),
-                                    "high": keys["high"], "low": keys["low"]})
+                yield pd.DataFrame({"_hash": text_hash, "line": np.arange(len(keys)), "high": keys["high"], "low": keys["low"]})
 
-    def by_position(part: pd.DataFrame, lines: list[list[bytes]]) -> np.ndarray:
+    def by_position(rows: pa.RecordBatch, lines: list[list[bytes]]) -> np.ndarray:
         out = [np.zeros(len(own), bool) for own in lines]
-        for marks, at in zip(out, part["gone"]):
-            if at is not None:
-                marks[np.asarray(at, np.int64)] = True
+        for marks, at in zip(out, rows.column("_gone").to_pylist()):
+            marks[np.array(at or [], np.int64)] = True
         return np.concatenate(out)
 
-    lines = texts.mapInPandas(positions, "id long, text_hash long, line long, high long, low long")
-    gone = (lines.join(frequent.select("high", "low"), ["high", "low"]).groupBy("id", "text_hash")
-            .agg(F.collect_set("line").alias("gone")))
-    return texts.join(gone, ["id", "text_hash"], "left").mapInPandas(_without_lines(by_position), row)
+    # Equal texts lose the same lines, so one of them is enough to look at.
+    hashed = docs.withColumn("_hash", F.md5(F.coalesce(text_column, F.lit(""))))
+    lines = hashed.select("_hash", F.col(text_column).alias("text")).dropDuplicates(["_hash"]).mapInPandas(
+        positions, "_hash string, line long, high long, low long")
+    gone = (lines.join(frequent.select("high", "low"), ["high", "low"]).groupBy("_hash")
+            .agg(F.collect_list("line").alias("_gone")))
+    return _without_lines(hashed.join(gone, "_hash", "left"), text_column, by_position).drop("_hash", "_gone")
 
 
 def drop_shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,15 +17,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import in_slices, mix, read_table
+from lendscope.llm.common import mix, read_table, with_columns
 
 SPACE = "▁"  # stands for a space within pieces
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -291,27 +290,26 @@ def encode_documents(docs: DataFrame, model_path: str, text_column: str = "text"
     that the documents have already are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
-    added = ["token_ids", "n_tokens", "decoded"]
-    kept = docs.drop(*added)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         words = _Words(sent.value)
-        for part in in_slices(batches, text_column, 1_000_000):
-            ids = encode_texts(part[text_column].tolist(), words)
-            yield part.assign(token_ids=ids, n_tokens=[len(i) for i in ids],
-                              decoded=[sent.value.decode(i.tolist()) for i in ids])
 
-    schema = kept.select("*", F.lit(None).cast("array<int>").alias("token_ids"), F.lit(None).cast("long").alias("n_tokens"),
-                         F.lit(None).cast("string").alias("decoded")).schema
-    return kept.mapInPandas(run, schema)
+        def encode(rows: pa.RecordBatch) -> list:
+            ids = encode_texts(rows.column(text_column).to_pylist(), words)
+            return [ids, [len(i) for i in ids], [sent.value.decode(i.tolist()) for i in ids]]
+        return encode
 
+    added = {"token_ids": pa.list_(pa.int32()), "n_tokens": pa.int64(), "decoded": pa.string()}
+    return with_columns(docs, text_column, added, prepare, 1_000_000)
 
-def tokenized_documents(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text.
 
-    The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
-    """
+def model_path() -> str:
+    """``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_documents(docs, path).select(
-        "doc_id", "n_tokens", "token_ids", F.coalesce("text", F.lit("")).eqNullSafe(F.col("decoded")).alias("round_trip"))
+    return encode_documents(docs, model_path()).select(
+        "doc_id", "n_tokens", "token_ids", (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))

@@ -11,19 +11,18 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendscope.llm.common import in_slices
+from lendscope.llm.common import with_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 512  # characters of a leaf, about
 CONTEXT = 2  # unchanged characters that must follow a cut for it to stay
+SUMS = {"char_sums": pa.list_(pa.int64()), "token_sums": pa.list_(pa.int64())}
 CACHED = 400_000  # most pre-tokens a task remembers
 
 
@@ -56,8 +55,8 @@ class Counter(dict):
 
     def edit(self, tree: np.ndarray, text: str, start: int, length: int, new: str) -> tuple[np.ndarray, str, int]:
         """The tree and the text after an edit, and how many characters were cut anew."""
-        start = min(max(int(start), 0), len(text))
-        stop = min(start + max(int(length), 0), len(text))
+        start = min(max(start, 0), len(text))
+        stop = min(start + max(length, 0), len(text))
         edited, shift = text[:start] + new + text[stop:], len(new) - (stop - start)
         first = leaf_at(tree[0], max(start - CONTEXT, 0))
         while first and tree[0, tree.shape[1] // 2 + first] == 0:
@@ -131,19 +130,17 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "t
     A missing or empty text has no tokens and a tree of one empty leaf. Columns of these names
     that the documents have already are replaced.
     """
-    kept = docs.drop("n_tokens", "char_sums", "token_sums")
-    schema = kept.select("*", F.lit(0).cast("long").alias("n_tokens"), F.array().cast("array<long>").alias("char_sums"),
-                         F.array().cast("array<long>").alias("token_sums")).schema
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         counter = Counter(sent.value)
-        for part in in_slices(batches, text_column):
-            trees = [counter.tree(t if isinstance(t, str) else "") for t in part[text_column]]
-            yield part.assign(n_tokens=[int(t[1, 1]) for t in trees], char_sums=[t[0] for t in trees],
-                              token_sums=[t[1] for t in trees])
 
-    return kept.mapInPandas(run, schema)
+        def count(rows: pa.RecordBatch) -> list:
+            trees = [counter.tree(t or "") for t in rows.column(text_column).to_pylist()]
+            return [[int(t[1, 1]) for t in trees], [t[0] for t in trees], [t[1] for t in trees]]
+        return count
+
+    return with_columns(docs, text_column, {"n_tokens": pa.int64(), **SUMS}, prepare)
 
 
 def recount_edited(counted: DataFrame, ranks: dict[bytes, int], edits_column: str = "edits",
@@ -154,20 +151,22 @@ def recount_edited(counted: DataFrame, ranks: dict[bytes, int], edits_column: st
     characters give way to the text ``new``. Edits apply one after another, each to the result of
     the one before. Positions outside the text move to its ends; missing edits change nothing.
     """
-    kept = counted.drop("n_recut").withColumn(text_column, F.coalesce(text_column, F.lit("")))
-    schema = kept.select("*", F.lit(0).cast("long").alias("n_recut")).schema
     sent = counted.sparkSession.sparkContext.broadcast(ranks)
+    old = counted.withColumnsRenamed({text_column: "_text", "char_sums": "_chars", "token_sums": "_tokens"})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         counter = Counter(sent.value)
-        for part in in_slices(batches, text_column):
-            rows = []
-            for text, chars, tokens, edits in zip(part[text_column], part["char_sums"], part["token_sums"], part[edits_column]):
-                tree, recut = np.array([chars, tokens]), 0
-                for edit in edits if edits is not None else []:
-                    tree, text, cut = counter.edit(tree, text, *(edit[k] or 0 for k in ("start", "length")), edit["new"] or "")
+
+        def change(rows: pa.RecordBatch) -> list:
+            out = []
+            for text, chars, tokens, edits in zip(*(rows.column(c).to_pylist() for c in ("_text", "_chars", "_tokens", edits_column))):
+                text, tree, recut = text or "", np.array([chars, tokens]), 0
+                for edit in edits or []:
+                    tree, text, cut = counter.edit(tree, text, edit["start"] or 0, edit["length"] or 0, edit["new"] or "")
                     recut += cut
-                rows.append((text, int(tree[1, 1]), tree[0], tree[1], recut))
-            yield part.assign(**dict(zip((text_column, "n_tokens", "char_sums", "token_sums", "n_recut"), map(list, zip(*rows)))))
+                out.append((text, int(tree[1, 1]), tree[0], tree[1], recut))
+            return list(zip(*out))
+        return change
 
-    return kept.mapInPandas(run, schema)
+    added = {text_column: pa.string(), "n_tokens": pa.int64(), **SUMS, "n_recut": pa.int64()}
+    return with_columns(old, "_text", added, prepare).drop("_text", "_chars", "_tokens")

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import hash_words, in_slices, read_table
+from lendscope.llm.common import hash_words, in_slices, read_table, with_columns
 
 BITS = 20
 BEGINNINGS = (4, 5, 6)
@@ -166,20 +167,15 @@ def score_toxicity(docs: DataFrame, chain: list[LinearModel] | None, categories:
     Texts that are missing or have no word, and all texts without a model, get 0. Columns of
     these names that the documents have already are replaced.
     """
-    names = [f"p_{c}" for c in categories]
-    kept = docs.drop(*names)
-    schema = kept.select("*", *[F.lit(0.0).alias(n) for n in names]).schema
     sent = docs.sparkSession.sparkContext.broadcast(chain)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in in_slices(batches, text_column):
-            features = [word_features(t) for t in part[text_column]]
-            chances = np.zeros((len(part), len(names)))
-            if sent.value:
-                chances = chain_probabilities(sent.value, features) * np.array([[len(f) > 0] for f in features])
-            yield part.assign(**dict(zip(names, chances.T)))
+    def score(rows: pa.RecordBatch) -> list:
+        features = [word_features(t) for t in rows.column(text_column).to_pylist()]
+        if not sent.value:
+            return [np.zeros(len(features)) for _ in categories]
+        return list((chain_probabilities(sent.value, features) * np.array([[len(f) > 0] for f in features])).T)
 
-    return kept.mapInPandas(run, schema)
+    return with_columns(docs, text_column, {f"p_{c}": pa.float64() for c in categories}, lambda: score)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def made_up_texts(seed=3):
 
 
 def cleaned(docs, index):
-    return [tuple(r)[2:] for r in sorted(drop_frequent_lines(docs, index).collect(), key=lambda r: r["doc_id"])]
+    return [(r["n_lines"], r["n_dropped"], r["kept_text"]) for r in drop_frequent_lines(docs, index).orderBy("doc_id").collect()]
 
 
 @pytest.mark.parametrize("sent_bytes", [lines.SENT_BYTES, 0])
