@@ -45,13 +45,19 @@ IMPUTED_MEASURES = {
 
 
 def raw_column_medians(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact lower median and non-NULL count of each imputed measure over all raw rows."""
+    """Exact lower median and non-NULL count of each imputed measure over all raw rows.
+
+    A measure without any value has its row too, with a count of 0 and no median.
+    """
     parts = []
     for table, measures in IMPUTED_MEASURES.items():
         raw = read_raw(spark, source_dir, table)
         long = unpivot(raw, {m: parse_decimal(m) for m in measures})
         medians = exact_lower_median(long, "value", by=["column_name"])
-        parts.append(medians.select(F.lit(table).alias("table_name"), "column_name", "non_null_count", "median"))
+        listed = spark.createDataFrame([(m,) for m in measures], "column_name string")
+        parts.append(listed.join(medians, "column_name", "left").select(
+            F.lit(table).alias("table_name"), "column_name",
+            F.coalesce("non_null_count", F.lit(0)).alias("non_null_count"), "median"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

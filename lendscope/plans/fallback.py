@@ -36,12 +36,12 @@ def build_silver_or_error(spark: SparkSession, source_dir: str, table: str, targ
     data is processed are recorded too.  Returns the stored table.
     """
     name = f"silver_{table}"
-    run_time = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    run_time = now or datetime.now(timezone.utc)
     try:
         built = CLEANERS[table](bronze_table(spark, source_dir, table, run_time), CleaningOptions(run_time))
         return sink_table(built, name, f"Silver {table}", path=f"{target}/{name}")
     except Exception as exc:
-        record = error_record(spark, silver_schema(spark, table), f"{type(exc).__name__}: {exc}"[:2000], run_time)
+        record = error_record(spark, silver_schema(spark, table), f"{type(exc).__name__}: {exc}", run_time)
         return sink_table(record, name, f"Silver {table} (build failed)", path=f"{target}/{name}")
 
 

@@ -2,9 +2,7 @@
 
 Each layer is written (overwrite) before the next one reads it back, so every
 layer starts from stored files rather than a growing lineage, and a failure
-leaves the earlier layers in place.  The applicant-keyed silver tables are
-bucketed on applicant_id with one bucket count, so the gold joins read
-co-partitioned inputs and need no shuffle.
+leaves the earlier layers in place.
 """
 
 from __future__ import annotations
@@ -36,20 +34,21 @@ def default_target(spark: SparkSession) -> str:
 
 
 def medallion_refresh(spark: SparkSession, source_dir: str, target: str | None = None,
-                      database: str | None = None, buckets: int = 64, now: datetime | None = None) -> DataFrame:
+                      database: str | None = None, buckets: int | None = None, now: datetime | None = None) -> DataFrame:
     """Rebuild all 19 tables in layer order and report the rows written per table.
 
     Writes replace earlier contents, so a rerun on unchanged input gives the
-    same counts.  ``buckets`` should grow with the data (about one bucket per
-    128-256 MB of a silver table).
+    same counts.  Adaptive execution sizes the files.  With ``buckets`` (about
+    one per 128-256 MB of a silver table) the applicant-keyed silver tables are
+    bucketed instead, which spares later joins on stored tables their shuffle.
     """
     root = (target or default_target(spark)).rstrip("/")
-    run_time = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    run_time = now or datetime.now(timezone.utc)
     written: list[tuple[str, str, int]] = []
 
     def write(layer: str, name: str, df: DataFrame, comment: str, bucket_col: str | None = None) -> DataFrame:
         stored = sink_table(df, name, comment, database=database, path=f"{root}/{name}",
-                            bucket_by=(buckets, bucket_col) if bucket_col else None)
+                            bucket_by=(buckets, bucket_col) if buckets and bucket_col else None)
         written.append((layer, name, stored.count()))
         return stored
 

@@ -76,7 +76,7 @@ def risk_correlation(facts: DataFrame) -> DataFrame:
     NULL where a side is constant or fewer than two rows remain (no division by zero).
     """
     def bounded(c):
-        return F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0))
+        return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)))
     return facts.agg(bounded(_pearson("credit_score", "debt_to_income_ratio")).alias("corr_score_dti"),
                      bounded(_pearson("credit_score", "LTV")).alias("corr_score_ltv"),
                      bounded(_pearson("credit_score", "previous_default_flag")).alias("corr_score_default"))

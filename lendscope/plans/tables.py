@@ -2,8 +2,8 @@
 
 Tables are written (overwrite) as Parquet under ``target`` (default: the table
 root in the session's shared checkpoint folder) and registered under their own
-names with a descriptive comment.  The applicant-keyed silver tables are
-bucketed on applicant_id, like in the full refresh.
+names with a descriptive comment.  Adaptive execution sizes their files; bucketing
+on applicant_id is an option.
 """
 
 from __future__ import annotations
@@ -20,17 +20,16 @@ from lendscope.plans.silver import SILVER_COMMENTS
 from lendscope.plans.star import DIMENSION_COMMENTS
 from lendscope.sources.parquet import sink_table
 
-DEFAULT_BUCKETS = 64
 EXPECTATIONS_TABLE = "silver_economic_indicators_expectations"
 EXPECTATIONS_COMMENT = "Expectation results of the stored silver economic indicators, recorded with each write"
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame, comment: str, target: str | None = None,
-            bucket_col: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+            bucket_col: str | None = None, buckets: int | None = None) -> DataFrame:
     """Replace table ``name`` with ``df`` and return the stored table."""
     root = (target or default_target(spark)).rstrip("/")
     return sink_table(df, name, comment, path=f"{root}/{name}",
-                      bucket_by=(buckets, bucket_col) if bucket_col else None)
+                      bucket_by=(buckets, bucket_col) if buckets and bucket_col else None)
 
 
 def _bronze(spark: SparkSession, source_dir: str, table: str, target: str | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stream_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where a stream over one source keeps its output and its progress between runs."""
+    return f"{checkpoint_root(spark)}/lendscope/streams/{name}/{hashlib.md5(source.encode()).hexdigest()}"
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/lendscope/{purpose}/{uuid.uuid4().hex}"

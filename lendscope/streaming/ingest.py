@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.schemas import CREDIT_APPLICATIONS
-from lendscope.session import scratch_dir
+from lendscope.session import stream_dir
 from lendscope.sources.parquet import table_path
 
 
 def _stream_location(spark: SparkSession, landing: str) -> tuple[str, str | None]:
     """A file stream reads a folder: a single landed file is read as its folder, filtered to its name."""
     stripped = landing.rstrip("/")
-    try:
-        files = spark.read.parquet(stripped).inputFiles()
-    except Exception:
-        return stripped, None
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + stripped.rsplit("/", 1)[-1]):
+    path = spark._jvm.org.apache.hadoop.fs.Path(stripped)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
         folder, name = stripped.rsplit("/", 1)
         return folder or "/", name
     return stripped, None
@@ -53,7 +51,15 @@ def ingest_applications(spark: SparkSession, landing: str, target: str, checkpoi
 
 
 def applications_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the landed credit applications into a fresh bronze location and return it."""
-    run = scratch_dir(spark, "applications_incremental_ingest")
-    return ingest_applications(spark, table_path(source_dir, "credit_applications"), f"{run}/bronze_credit_applications",
-                               f"{run}/checkpoint")
+    """Append credit application files that landed since the last run to bronze and return it.
+
+    Output and progress of a source stay in one folder, so a run without new files adds nothing.
+    The rows can be read by name as ``landed.bronze_credit_applications``.
+    """
+    landing = table_path(source_dir, "credit_applications")
+    run = stream_dir(spark, "applications_incremental_ingest", landing)
+    bronze = ingest_applications(spark, landing, f"{run}/bronze_credit_applications", f"{run}/checkpoint")
+    spark.sql("CREATE DATABASE IF NOT EXISTS landed")
+    spark.sql("CREATE OR REPLACE VIEW landed.bronze_credit_applications AS "
+              f"SELECT * FROM parquet.`{run}/bronze_credit_applications`")
+    return bronze

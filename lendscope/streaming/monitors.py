@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import normalize
 from lendscope.schemas import CREDIT_APPLICATIONS
-from lendscope.session import scratch_dir
+from lendscope.session import stream_dir
 from lendscope.sources.parquet import table_path
 from lendscope.streaming.ingest import read_application_stream
 
@@ -38,18 +39,27 @@ def read_latest(spark: SparkSession, target: str, keys: Sequence[str], empty_sch
     """Current value of every key: its row from the latest batch that changed it."""
     try:
         changes = spark.read.parquet(target)
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":  # anything else is a damaged change log
+            raise
         return spark.createDataFrame([], empty_schema)
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _run(spark: SparkSession, name: str, updates: DataFrame, keys: Sequence[str], target: str | None,
+def _run(spark: SparkSession, name: str, source: str, updates: DataFrame, keys: Sequence[str], target: str | None,
          checkpoint: str | None) -> DataFrame:
-    if target is None or checkpoint is None:
-        run = scratch_dir(spark, name)
-        target, checkpoint = target or f"{run}/changes", checkpoint or f"{run}/checkpoint"
+    """Catch up with the source and return the current values.
+
+    Changes and progress belong together: a stream that goes on from its checkpoint only writes
+    what is new, so both folders are given or neither.  By default each source has a fixed pair.
+    """
+    if (target is None) != (checkpoint is None):
+        raise ValueError("give both target and checkpoint, or neither")
+    if target is None:
+        run = stream_dir(spark, name, source)
+        target, checkpoint = f"{run}/changes", f"{run}/checkpoint"
     run_update_stream(updates, target, checkpoint)
     return read_latest(spark, target, keys, updates.schema)
 
@@ -66,7 +76,7 @@ def latest_application_state(spark: SparkSession, source_dir: str, target: str |
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current version of every application, merged as rows arrive (latest landing wins)."""
     stream = read_application_stream(spark, table_path(source_dir, "credit_applications"), max_files_per_trigger)
-    return _run(spark, "latest_application_state", application_state_updates(stream), ["application_id"],
+    return _run(spark, "latest_application_state", source_dir, application_state_updates(stream), ["application_id"],
                 target, checkpoint)
 
 
@@ -81,7 +91,7 @@ def yearly_intake_by_region(spark: SparkSession, source_dir: str, target: str |
                             checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Applications and amounts per year and region, updated as (late) rows arrive."""
     stream = read_application_stream(spark, table_path(source_dir, "credit_applications"), max_files_per_trigger)
-    return _run(spark, "yearly_intake_by_region", intake_updates(stream), ["year", "region"], target, checkpoint)
+    return _run(spark, "yearly_intake_by_region", source_dir, intake_updates(stream), ["year", "region"], target, checkpoint)
 
 
 def landing_updates(stream: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -94,8 +104,8 @@ def landing_updates(stream: DataFrame, watermark: str | None = None) -> DataFram
     """
     if watermark:
         stream = stream.withWatermark("received_at", watermark)
-    return (stream.groupBy(F.window("received_at", "1 day").start.alias("day_start"), "application_id")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    return (stream.groupBy(F.window("received_at", "1 day"), "application_id").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.col("window.start").alias("day_start"), "application_id", "rows"))
 
 
 def daily_landing_counts(spark: SparkSession, source_dir: str, target: str | None = None,
@@ -107,7 +117,7 @@ def daily_landing_counts(spark: SparkSession, source_dir: str, target: str | Non
     count per day is then a plain aggregate over that compact state.
     """
     stream = read_application_stream(spark, table_path(source_dir, "credit_applications"), max_files_per_trigger)
-    per_id = _run(spark, "daily_landing_counts", landing_updates(stream, watermark),
+    per_id = _run(spark, "daily_landing_counts", f"{source_dir} {watermark}", landing_updates(stream, watermark),
                   ["day_start", "application_id"], target, checkpoint)
     return per_id.groupBy("day_start").agg(
         F.sum("rows").alias("rows"), F.count("application_id").alias("distinct_applications"),
@@ -131,7 +141,7 @@ def streaming_flag_counts(spark: SparkSession, source_dir: str, target: str | No
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of application quality flags per region, every version counted."""
     stream = read_application_stream(spark, table_path(source_dir, "credit_applications"), max_files_per_trigger)
-    return _run(spark, "streaming_flag_counts", flag_updates(stream), ["region", "data_quality_flag"],
+    return _run(spark, "streaming_flag_counts", source_dir, flag_updates(stream), ["region", "data_quality_flag"],
                 target, checkpoint)
 
 
