@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import NO_ID, known_id, mix, read_table, stored, text_bytes
+from lendscope.llm.common import NO_ID, in_slices, known_id, mix, read_table, stored, text_bytes
 
 GROUP_ROWS = 50_000  # larger groups of differing surroundings are compared through a shuffle
 BLOCK_ROWS = 20_000  # surroundings compared at once, about
@@ -45,11 +45,21 @@ class Hashes:
 
     def __init__(self, raw: np.ndarray) -> None:
         up, self.down = _power(len(raw))
-        self.sums = np.r_[U64(0), np.cumsum(_SPREAD[raw] * up[:len(raw)])]
+        terms = _SPREAD[raw]
+        terms *= up[:len(raw)]
+        self.sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(terms, out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the substrings between the given positions."""
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
+    def all_of(self, size: int) -> np.ndarray:
+        """Hashes of every substring of one size, in order; only their upper bits are random."""
+        value = self.sums[size:] - self.sums[:-size]
+        value *= self.down[:len(value)]
+        return value
+
 
 def anchors(hashes: Hashes, size: int, length: int) -> np.ndarray:
     """Positions such that each window of ``length`` bytes holds one that depends on its content alone.
@@ -60,8 +70,9 @@ def anchors(hashes: Hashes, size: int, length: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     gram = length // 4
     width = length - gram + 1
-    at = np.arange(size - gram + 1)
-    value = (hashes.of(at, at + gram) & U64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    value = hashes.all_of(gram)
+    value &= U64(0xFFFFFFFF00000000)
+    value |= np.arange(len(value), dtype=np.uint64)
     # Minimum of every ``width`` neighbours: the end of one block of that size and the start of the next.
     padded = np.full(-(-len(value) // width) * width, ~U64(0))
     padded[:len(value)] = value
@@ -69,7 +80,8 @@ def anchors(hashes: Hashes, size: int, length: int) -> np.ndarray:
     ahead = np.minimum.accumulate(blocks, 1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
     least = np.minimum(behind[:len(value) - width + 1], ahead[width - 1:len(value)])
-    return (np.unique(least) & U64(0xFFFFFFFF)).astype(np.int64)
+    new = np.r_[True, least[1:] != least[:-1]]  # windows with the same anchor are neighbours
+    return (least[new] & U64(0xFFFFFFFF)).astype(np.int64)
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -79,61 +91,74 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _find_anchors(length: int):
+    """Anchors of each text with hashes of the anchor and of its surroundings."""
+    def found(doc: int, twin: int, raw: np.ndarray) -> np.ndarray:
+        hashes = Hashes(raw)
+        at = anchors(hashes, len(raw), length)
+        left, right = np.minimum(at, length - length // 4), np.minimum(length, len(raw) - at)
+        around = hashes.of(at - left, at + right) ^ mix((left * (length + 1) + right).astype(np.uint64))
+        gram = hashes.of(at, at + length // 4)
+        return np.stack([np.full(len(at), doc), np.full(len(at), twin), at, right, gram.view(np.int64), around.view(np.int64)])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, twin, text in zip(batch["id"], batch["twin"], batch["text"]):
+        for part in in_slices(batches, "text"):
+            rows = [np.zeros((6, 0), np.int64)]
+            for doc, twin, text in zip(part["id"], part["twin"], part["text"]):
                 raw = np.frombuffer(text_bytes(text), np.uint8)
-                if len(raw) < length:
-                    continue
-                hashes = Hashes(raw)
-                at = anchors(hashes, len(raw), length)
-                left, right = np.minimum(at, length - length // 4), np.minimum(length, len(raw) - at)
-                around = hashes.of(at - left, at + right) ^ mix((left * (length + 1) + right).astype(np.uint64))
-                yield pd.DataFrame({"id": doc, "twin": twin, "at": at, "right": right.astype(np.int32),
-                                    "gram": hashes.of(at, at + length // 4).view(np.int64), "around": around.view(np.int64)})
+                if len(raw) >= length:
+                    rows.append(found(doc, twin, raw))
+            yield pd.DataFrame(np.concatenate(rows, 1).T, columns=["id", "twin", "at", "right", "gram", "around"])
     return run
 
 
 def _cut_out(length: int):
     """The surroundings of the listed anchors of each text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, twin, text, listed in zip(batch["id"], batch["twin"], batch["text"], batch["listed"]):
-                raw, rows = text_bytes(text), []
+        for part in in_slices(batches, "text"):
+            rows = []
+            for doc, twin, text, listed in zip(part["id"], part["twin"], part["text"], part["listed"]):
+                raw = text_bytes(text)
                 for entry in listed:
                     left = min(entry["at"], length - length // 4)
                     rows.append((entry["gram"], entry["n"], entry["large"], doc, twin, entry["at"], left,
                                  raw[entry["at"] - left:entry["at"] + length]))
-                yield pd.DataFrame(rows, columns=["gram", "n", "large", "id", "twin", "at", "left", "bytes"])
+            yield pd.DataFrame(rows, columns=["gram", "n", "large", "id", "twin", "at", "left", "bytes"])
     return run
 
 
-def _strings(rows: pd.DataFrame, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each distance from string start to anchor: rows that have such a string, and its hash with the anchor's."""
-    sizes = np.fromiter(map(len, rows["bytes"]), np.int64, len(rows))
-    hashes = Hashes(np.frombuffer(b"".join(rows["bytes"]), np.uint8))
-    anchor, ends = np.cumsum(sizes) - sizes + rows["left"].to_numpy(), np.cumsum(sizes)
-    gram, left = rows["gram"].to_numpy().view(np.uint64), rows["left"].to_numpy()
-    for distance in range(length - length // 4 + 1):
-        start = anchor - distance
-        own = np.flatnonzero((distance <= left) & (start + length <= ends))
-        if len(own):
-            yield distance, own, hashes.of(start[own], start[own] + length) ^ mix(gram[own].copy())
+def _strings(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the strings around each anchor (rows x distance from string start to anchor), and which exist."""
+    distance = np.arange(length - length // 4 + 1)
+    values, exist = np.zeros((len(rows), len(distance)), np.uint64), np.zeros((len(rows), len(distance)), bool)
+    for first in range(0, len(rows), 500):
+        part = rows.iloc[first:first + 500]
+        sizes = np.fromiter(map(len, part["bytes"]), np.int64, len(part))
+        hashes = Hashes(np.frombuffer(b"".join(part["bytes"]), np.uint8))
+        ends, left = np.cumsum(sizes), part["left"].to_numpy()
+        start = (ends - sizes + left)[:, None] - distance
+        there = (distance <= left[:, None]) & (start + length <= ends[:, None])
+        gram = mix(part["gram"].to_numpy().astype(np.uint64))
+        values[first:first + 500][there] = hashes.of(start[there], start[there] + length) ^ np.repeat(gram, there.sum(1))
+        exist[first:first + 500] = there
+    return values, exist
 
 
 def _compare(length: int):
     """Spans covered by repeated strings around anchors whose surroundings are unique."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        weight, single = rows["n"].to_numpy(), rows["n"].to_numpy() == 1
+        weight = rows["n"].to_numpy()
         nearest, farthest = np.full(len(rows), length), np.full(len(rows), -1)
-        for distance, own, value in _strings(rows, length):
-            group = np.unique(value, return_inverse=True)[1]
+        values, exist = _strings(rows, length)
+        for distance in range(values.shape[1]):
+            own = np.flatnonzero(exist[:, distance])
+            group = np.unique(values[own, distance], return_inverse=True)[1]
             again = own[np.bincount(group, weight[own])[group] > 1]
             nearest[again], farthest[again] = np.minimum(nearest[again], distance), distance
-        found = rows[single & (farthest >= 0)]
+        found = np.flatnonzero((weight == 1) & (farthest >= 0))
+        at = rows["at"].to_numpy()[found]
         # Two of an anchor's strings overlap at least at the anchor, so their union has no hole.
-        return pd.DataFrame({"id": found["id"], "twin": found["twin"], "start": found["at"] - farthest[found.index],
-                             "end": found["at"] - nearest[found.index] + length})
+        return pd.DataFrame({"id": rows["id"].to_numpy()[found], "twin": rows["twin"].to_numpy()[found],
+                             "start": at - farthest[found], "end": at - nearest[found] + length})
     return run
 
 
@@ -141,10 +166,11 @@ def _compare_by_shuffle(rows: DataFrame, length: int) -> DataFrame:
     """The same for groups that no single task should hold."""
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for distance, own, value in _strings(batch, length) if len(batch) else ():
-                part = batch.iloc[own]
-                yield pd.DataFrame({"id": part["id"], "twin": part["twin"], "at": part["at"], "n": part["n"],
-                                    "distance": distance, "value": value.view(np.int64)})
+            for first in range(0, len(batch), 1000):
+                part = batch.iloc[first:first + 1000]
+                values, exist = _strings(part, length)
+                row, distance = np.nonzero(exist)
+                yield part[["id", "twin", "at", "n"]].iloc[row].assign(distance=distance, value=values[exist].view(np.int64))
 
     strings = rows.mapInPandas(listed, "id long, twin int, at long, n long, distance int, value long")
     again = strings.groupBy("distance", "value").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
@@ -162,7 +188,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     texts = _texts(docs, id_column, text_column)
     found = stored(texts.mapInPandas(_find_anchors(length), "id long, twin int, at long, right int, gram long, around long"),
                    "repeat-anchors")
-    shared = found.groupBy("gram").count().where("count > 1").select("gram")
+    # Stored, so that the join's two sides are plain shuffles, of which Spark can split hot partitions.
+    shared = stored(found.groupBy("gram").count().where("count > 1").select("gram"), "repeat-grams")
     found = stored(found.join(shared, "gram"), "repeat-shared")
     kinds = stored(found.groupBy("gram", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "twin", "at")).alias("one")), "repeat-kinds")
