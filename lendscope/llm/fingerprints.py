@@ -80,15 +80,15 @@ def spliced(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
-RESULT = ("id long, text_hash long, n_chars long, edited_sha256 string, fingerprint string, "
-          "edited_fingerprint string, near_edited double, near_next double")
+RESULT = ("id long, text_hash long, n_chars long, edited_sha256 binary, fingerprint binary, "
+          "edited_fingerprint binary, near_edited double, near_next double")
 
 
 def _compared(doc: tuple, following: tuple) -> tuple:
     """One result row; both documents are (id, text_hash, text, fingerprint)."""
     edited = spliced(doc[2], following[2])
     changed = text_fingerprint(edited)
-    return (*doc[:2], len(doc[2]), hashlib.sha256(text_bytes(edited)).hexdigest(), doc[3].astype(">u2").tobytes().hex(), changed.astype(">u2").tobytes().hex(),
+    return (*doc[:2], len(doc[2]), hashlib.sha256(text_bytes(edited)).digest(), doc[3].astype(">u2").tobytes(), changed.astype(">u2").tobytes(),
             likeness(doc[3], changed), likeness(doc[3], following[3]))
 
 
@@ -136,7 +136,9 @@ def fingerprint_with_neighbour(docs: DataFrame, id_column: str = "doc_id", text_
 
     ends = waiting.join(following, "part").join(starts, "next").select("id", "text_hash", "text", "following")
     result = done.where("part is null").drop("part", "first", "last").unionByName(ends.mapInPandas(finish, RESULT))
-    return result.select(known_id("id").alias(id_column), *[c for c in result.columns if c not in ("id", "text_hash")])
+    as_text = {c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")}
+    return result.withColumns(as_text).select(
+        known_id("id").alias(id_column), *[c for c in result.columns if c not in ("id", "text_hash")])
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
