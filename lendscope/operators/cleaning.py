@@ -74,9 +74,14 @@ def null_out_of_range(df: DataFrame, bounds: Mapping[str, tuple[float | None, fl
     return df.withColumns(exprs)
 
 
-def fill_constant(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULLs with constants, keeping each column's type."""
+def fill_constant(df: DataFrame, defaults: Mapping[str, object], mark: bool = False) -> DataFrame:
+    """Replace NULLs with constants, keeping each column's type.
+
+    ``mark`` adds ``<column>_imputed``: whether the constant stands in for a missing value.
+    """
     stored = dict(df.dtypes)
+    if mark:
+        df = df.withColumns({f"{c}_imputed": F.col(c).isNull() for c in defaults})
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(stored[c])) for c, v in defaults.items()})
 
 

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.operators.joins import broadcast_if_small
+from lendscope.session import checkpoint_root
+
 # KLL sketch size: a quantile's normalised rank error is about 5e-5 (99% confidence),
 # inside the n/10000 rank tolerance the cleaning rules allow for an imputed median.
 DEFAULT_SKETCH_K = 65535
@@ -30,15 +33,17 @@ def quantile_sketches(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETC
     constant within a task, so partial aggregation emits one buffer per task);
     the sketches are merged within ``fanout`` salt groups and then once more.  No
     reducer receives a sketch from every task, even for a group holding a large
-    share of the rows.  NULLs (and NaN) are ignored.
+    share of the rows.  NULLs (and NaN) are ignored; ``<column>__n`` counts the values in
+    the sketch, ``<column>__all`` counts NaN too.
     """
     dtypes = dict(df.dtypes)
     salt = (F.spark_partition_id() % fanout).alias("_sketch_group")
     level1 = df.groupBy(*by, salt).agg(
         *[_kll_functions(dtypes[c])[0](F.col(c).cast(_kll_functions(dtypes[c])[3]), k).alias(c) for c in cols],
-        *[F.count_if(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))).alias(f"{c}__n") for c in cols])
+        *[F.count_if(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))).alias(f"{c}__n") for c in cols],
+        *[F.count(c).alias(f"{c}__all") for c in cols])
     merge = [_kll_functions(dtypes[c])[1](c, k).alias(c) for c in cols]
-    merge += [F.sum(f"{c}__n").alias(f"{c}__n") for c in cols]
+    merge += [F.sum(f"{c}__{n}").alias(f"{c}__{n}") for c in cols for n in ("n", "all")]
     return level1.groupBy(*by).agg(*merge) if by else level1.agg(*merge)
 
 
@@ -61,16 +66,19 @@ def agg_median(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETCH_K, pr
                              for c in cols])
 
 
-def impute_median(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETCH_K) -> DataFrame:
+def impute_median(df: DataFrame, cols: Sequence[str], k: int = DEFAULT_SKETCH_K, mark: bool = False) -> DataFrame:
     """Fill NULLs in ``cols`` with the column's table-wide median.
 
     The one-row median table is joined back by broadcast (its size is one row by
-    construction), so the large side is never shuffled for it.
+    construction), so the large side is never shuffled for it.  ``mark`` adds
+    ``<column>_imputed``: whether the median stands in for a missing value.
     """
     if not cols:
         return df
     medians = agg_median(df, cols, k, prefix="_median_")
     filled = df.crossJoin(F.broadcast(medians))
+    if mark:
+        filled = filled.withColumns({f"{c}_imputed": F.col(c).isNull() & F.col(f"_median_{c}").isNotNull() for c in cols})
     return (filled.withColumns({c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in cols})
                   .drop(*[f"_median_{c}" for c in cols]))
 
@@ -94,7 +102,6 @@ def impute_median_by(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
     """
     if not by:
         return impute_median(df, cols, k)
-    from lendscope.operators.joins import broadcast_if_small
     dtypes = dict(df.dtypes)
     sketches = quantile_sketches(df, cols, k, by=by)
     medians = sketches.select(*by, *[sketch_quantile(c, dtypes[c], 0.5).cast(dtypes[c]).alias(f"_median_{c}")
@@ -106,65 +113,67 @@ def impute_median_by(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
 
 def exact_lower_median(df: DataFrame, value: str, by: Sequence[str] = (), k: int = DEFAULT_SKETCH_K,
                        margin: float = 2e-4, grid: int = 1000) -> DataFrame:
-    """Exact lower median (the value at ascending rank ceil(n/2)) and non-NULL count per group.
-
-    Distributed selection: a merged sketch brackets each group's target rank
-    between two values (``margin`` either side, four times the sketch's
-    error); a second sketch over the values inside that bracket, read at a
-    grid of ``grid`` + 1 ranks, narrows it again by about ``grid`` / 2.  Only
-    the distinct values inside the final bracket are counted and ranked, in a
-    window partitioned by group, so that window holds a tiny fraction of a
-    group's values.  NaN ranks above every number (groups holding NaN keep the
-    first bracket, opened up to NaN).  Returns ``by`` + (non_null_count,
-    median); median is NULL for n = 0.
+    """Exact medians and non-NULL count per group, reading ``df`` twice.
+
+    The first pass merges one quantile sketch per group, read at ``grid`` + 1 ranks.  It
+    brackets the middle ranks between two values (``margin``, four times the sketch's error,
+    either side).  The second pass counts the values below the bracket and each distinct value
+    inside it; both results are checkpointed.  The counted values are then summed in up to
+    ``grid`` ordered parts, so no task ranks more than a small part of one group.
+
+    NaN ranks above every number.  Returns ``by`` + (non_null_count, median, upper_median):
+    the values at ascending ranks ceil(n/2) and floor(n/2) + 1, NULL for n = 0.
     """
     keys = list(by)
 
-    def join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        return _join_null_safe(left, right, keys, how) if keys else left.crossJoin(right)
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        return _join_null_safe(left, right, on, how) if on else left.join(right, how=how)
 
+    checkpoint_root(df.sparkSession)
     vals = df.select(*keys, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    numbers = vals.filter(~F.isnan("v"))
-    sketch = quantile_sketches(numbers, ["v"], k, by=keys)
-    lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
-    bracket = sketch.select(*keys, sketch_quantile("v", "double", lo_q).alias("lo"),
-                            sketch_quantile("v", "double", hi_q).alias("hi"))
-    counts = vals.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if(F.isnan("v")).alias("nan"))
-    first = join(counts, bracket, "left").select(*keys, "n", "nan", "lo", "hi",
-                                                 F.ceil(F.col("n") / 2).alias("target"))
-
-    # Second level: where the first bracket exists and no NaN is involved, sketch the values inside it.
-    marked1 = join(numbers, F.broadcast(first.filter((F.col("nan") == 0) & F.col("lo").isNotNull())))
-    below1 = marked1.filter(F.col("v") < F.col("lo")).groupBy(*keys).agg(F.count("*").alias("below1"))
-    inner = quantile_sketches(marked1.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                              .select(*keys, "v"), ["v"], k, by=keys)
-    ranks = F.array(*[F.lit(i / grid) for i in range(grid + 1)])
-    inner = inner.select(*keys, F.col("v__n").alias("n_in"),
-                         F.when(F.col("v__n") > 0, F.kll_sketch_get_quantile_double("v", ranks)).alias("qs"))
-    refined = join(join(first, inner, "left"), below1, "left")
-    fraction = (F.col("target") - F.coalesce(F.col("below1"), F.lit(0))) / F.col("n_in")
-    step = F.lit(float(grid))
-    i_lo = F.least(F.greatest(F.floor((fraction - F.lit(margin)) * step), F.lit(0)), step).cast("int")
-    i_hi = F.least(F.greatest(F.ceil((fraction + F.lit(margin)) * step), F.lit(0)), step).cast("int")
-    usable = F.col("qs").isNotNull() & (F.col("n_in") > 0)
-    stats = refined.select(
-        *keys, "n", "target",
-        F.when(usable, F.element_at("qs", i_lo + 1)).otherwise(
-            F.coalesce("lo", F.lit(float("nan")))).alias("lo"),
-        F.when(usable, F.element_at("qs", i_hi + 1)).when(F.col("nan") > 0, F.lit(float("nan")))
-         .otherwise(F.col("hi")).alias("hi"))
-
-    marked = join(vals, F.broadcast(stats))
-    below = marked.filter(F.col("v") < F.col("lo")).groupBy(*keys).agg(F.count("*").alias("below"))
-    inside = (marked.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                    .groupBy(*keys, "v", "target").agg(F.count("*").alias("cnt")))
-    inside = join(inside, below, "left")
-    running = F.sum("cnt").over(Window.partitionBy(*keys).orderBy("v")
-                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = inside.withColumn("upto", F.coalesce(F.col("below"), F.lit(0)) + running)
-    median = ranked.filter(F.col("upto") >= F.col("target")).groupBy(*keys).agg(F.min("v").alias("median"))
-    result = stats.select(*keys, F.col("n").alias("non_null_count"))
-    return join(result, median, "left").select(*keys, "non_null_count", "median")
+    ranks = F.expr(f"array({', '.join(f'{i / grid}D' for i in range(grid + 1))})")
+    numbers, n = F.col("v__n"), F.col("v__all")
+    first, last = F.ceil(n / 2), F.floor(n / 2) + 1
+
+    def at(rank: Column) -> Column:
+        return F.element_at("qs", F.least(F.greatest(rank, F.lit(0)), F.lit(grid)).cast("int") + 1)
+
+    highest = F.ceil((last / numbers + margin) * grid)
+    bracket = (quantile_sketches(vals, ["v"], k, by=keys)
+               .withColumn("qs", F.when(numbers > 0, F.kll_sketch_get_quantile_double("v", ranks)))
+               .select(*keys, F.coalesce(n, F.lit(0)).alias("n"), numbers.alias("numbers"),
+                       first.alias("first"), last.alias("last"),
+                       F.when(numbers > 0, at(F.floor((first / numbers - margin) * grid))).alias("lo"),
+                       F.when(numbers > 0, at(highest)).alias("hi"),
+                       F.when(numbers > 0, highest >= grid).alias("open"))
+               .checkpoint())
+
+    marked = join(vals.filter(~F.isnan("v")), broadcast_if_small(bracket), keys)
+    width = (F.col("hi") - F.col("lo")) / grid
+    part = F.least(F.coalesce(F.floor(F.try_divide(F.col("v") - F.col("lo"), width)), F.lit(0)), F.lit(grid))
+    below = F.col("v") < F.col("lo")
+    counted = (marked.filter(F.col("open") | (F.col("v") <= F.col("hi")))
+               .groupBy(*keys, F.when(below, F.lit(-1)).otherwise(part).alias("part"),
+                        F.when(~below, F.col("v")).alias("v"))
+               .agg(F.count(F.lit(1)).alias("cnt")).checkpoint())
+
+    before = F.coalesce(F.sum("size").over(Window.partitionBy(*keys).orderBy("part").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    parts = counted.groupBy(*keys, "part").agg(F.sum("cnt").alias("size")).withColumn("before", before)
+    middle = (join(parts, bracket.select(*keys, "first", "last"), keys)
+              .filter((F.col("part") >= 0) & (F.col("before") < F.col("last"))
+                      & (F.col("before") + F.col("size") >= F.col("first"))))
+    upto = F.col("before") + F.sum("cnt").over(Window.partitionBy(*keys, "part").orderBy("v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    found = (join(counted, middle, [*keys, "part"]).withColumn("upto", upto).groupBy(*keys)
+             .agg(F.min(F.when(F.col("upto") >= F.col("first"), F.col("v"))).alias("lower"),
+                  F.min(F.when(F.col("upto") >= F.col("last"), F.col("v"))).alias("upper")))
+    nan = F.lit(float("nan"))
+    return join(bracket, found, keys, "left").select(
+        *keys, F.col("n").alias("non_null_count"),
+        F.when(F.col("first") > F.col("numbers"), F.when(F.col("n") > 0, nan)).otherwise(F.col("lower")).alias("median"),
+        F.when(F.col("last") > F.col("numbers"), F.when(F.col("n") > 0, nan)).otherwise(F.col("upper"))
+         .alias("upper_median"))
 
 
 def agg_counts(df: DataFrame, key: Sequence[str] | str, predicates: dict[str, Column] | None = None) -> DataFrame:

@@ -49,38 +49,37 @@ def raw_column_medians(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A measure without any value has its row too, with a count of 0 and no median.
     """
-    parts = []
-    for table, measures in IMPUTED_MEASURES.items():
-        raw = read_raw(spark, source_dir, table)
-        long = unpivot(raw, {m: parse_decimal(m) for m in measures})
-        medians = exact_lower_median(long, "value", by=["column_name"])
-        listed = spark.createDataFrame([(m,) for m in measures], "column_name string")
-        parts.append(listed.join(medians, "column_name", "left").select(
-            F.lit(table).alias("table_name"), "column_name",
-            F.coalesce("non_null_count", F.lit(0)).alias("non_null_count"), "median"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = ["table_name", "column_name"]
+    long = _union([unpivot(read_raw(spark, source_dir, table), {m: parse_decimal(m) for m in measures})
+                   .withColumn("table_name", F.lit(table)) for table, measures in IMPUTED_MEASURES.items()])
+    listed = spark.createDataFrame([(t, m) for t, measures in IMPUTED_MEASURES.items() for m in measures],
+                                   "table_name string, column_name string")
+    return listed.join(exact_lower_median(long, "value", by=keys), keys, "left").select(
+        *keys, F.coalesce("non_null_count", F.lit(0)).alias("non_null_count"), "median")
+
+
+def _version_counts(df: DataFrame) -> DataFrame:
+    """Distinct whole rows with the number of times each is stored, as ``repeats``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("repeats"))
 
 
 def duplicate_key_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per applicant-keyed raw table: rows, distinct ids, NULL ids, exact repeats, conflicting ids."""
+    """Per applicant-keyed raw table: rows, distinct ids, NULL ids, exact repeats, conflicting ids.
+
+    Grouping by whole row first takes out repeats map-side, so an id sent many times is small afterwards.
+    """
     parts = []
     for table, id_col in RAW_ID_COLUMN.items():
-        raw = read_raw(spark, source_dir, table)
-        totals = raw.agg(F.count(F.lit(1)).alias("total_rows"),
-                         F.count_distinct(F.struct(id_col)).alias("distinct_ids"),
-                         F.count_if(F.col(id_col).isNull()).alias("null_id_rows"))
-        distinct_rows = dedup_rows(raw)
-        per_id = (distinct_rows.filter(F.col(id_col).isNotNull()).groupBy(id_col)
-                  .agg(F.count(F.lit(1)).alias("versions")))
-        conflicts = per_id.agg(F.count_if(F.col("versions") >= 2).alias("conflicting_ids"))
-        distinct_count = distinct_rows.agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(totals.crossJoin(distinct_count).crossJoin(conflicts).select(
-            F.lit(table).alias("table_name"), "total_rows", "distinct_ids", "null_id_rows",
-            (F.col("total_rows") - F.col("distinct_rows")).alias("exact_repeat_rows"), "conflicting_ids",
-            (F.col("total_rows") == F.col("distinct_ids")).alias("unique_key_passed")))
+        per_id = (_version_counts(read_raw(spark, source_dir, table)).groupBy(F.col(id_col).alias("id"))
+                  .agg(F.sum("repeats").alias("rows"), F.count(F.lit(1)).alias("versions")))
+        known = F.col("id").isNotNull()
+        totals = per_id.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
+                            F.count(F.lit(1)).alias("distinct_ids"),
+                            F.coalesce(F.sum(F.when(~known, F.col("rows"))), F.lit(0)).alias("null_id_rows"),
+                            F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0)).alias("exact_repeat_rows"),
+                            F.count_if(known & (F.col("versions") >= 2)).alias("conflicting_ids"))
+        parts.append(totals.select(F.lit(table).alias("table_name"), "*",
+                                   (F.col("total_rows") == F.col("distinct_ids")).alias("unique_key_passed")))
     return _union(parts)
 
 
@@ -320,13 +319,16 @@ def approx_score_deciles(spark: SparkSession, source_dir: str, k: int = 16384) -
 def application_resend_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per application id: versions, distinct versions, first and last landing, what changed."""
     apps = read_raw(spark, source_dir, "credit_applications").filter(F.col("application_id").isNotNull())
-    whole = F.struct(*[F.col(c) for c in apps.columns])
-    return apps.groupBy("application_id").agg(
-        F.count(F.lit(1)).alias("versions"), F.count_distinct(whole).alias("distinct_versions"),
+
+    def varies(column: str) -> Column:
+        some_null = F.count(column).between(1, F.count(F.lit(1)) - 1)
+        return some_null | F.coalesce(F.min(column) != F.max(column), F.lit(False))
+
+    return _version_counts(apps).groupBy("application_id").agg(
+        F.sum("repeats").alias("versions"), F.count(F.lit(1)).alias("distinct_versions"),
         F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"),
-        (F.count_distinct(F.struct("application_status")) > 1).alias("status_changed"),
-        (F.count_distinct(F.struct("rate_of_interest")) > 1).alias("rate_changed"),
-        (F.count_distinct(F.struct("upfront_charges")) > 1).alias("charges_changed"))
+        varies("application_status").alias("status_changed"), varies("rate_of_interest").alias("rate_changed"),
+        varies("upfront_charges").alias("charges_changed"))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str, late_days: int = 365) -> DataFrame:

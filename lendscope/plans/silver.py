@@ -37,10 +37,14 @@ UNKNOWN = "UNKNOWN"
 
 @dataclass(frozen=True)
 class CleaningOptions:
-    """Run time and median sketch size shared by the silver builders."""
+    """Run time and median sketch size shared by the silver builders.
+
+    ``mark_imputed`` adds a ``<column>_imputed`` marker for each measure that cleaning fills in.
+    """
 
     now: datetime | None = None
     sketch_k: int = DEFAULT_SKETCH_K
+    mark_imputed: bool = False
 
 
 def _latest_first(df: DataFrame, key: str) -> list:
@@ -57,7 +61,7 @@ def clean_applicant_profiles(bronze: DataFrame, options: CleaningOptions = Clean
     """Dedup on id, read income as a number (missing is 0), recode gender, normalise text, flag."""
     df = dedup_by_key(bronze, ["applicant_id"])
     df = cast_safe(df, {"income": "double"})
-    df = fill_constant(df, {"income": 0.0})
+    df = fill_constant(df, {"income": 0.0}, options.mark_imputed)
     df = df.withColumn("gender", recode_sentinel("gender", "Sex Not Available", UNKNOWN))
     df = normalize_columns(df, ["age", "region", "business_or_commercial", "occupancy_type", "construction_type",
                                 "total_units"])
@@ -76,7 +80,7 @@ def clean_credit_applications(bronze: DataFrame, options: CleaningOptions = Clea
                         "upfront_charges": "double", "term": "int", "application_status": "int", "year": "int"})
     df = null_negative(df, ["rate_of_interest", "interest_rate_spread", "upfront_charges"])
     df = impute_median(df, ["rate_of_interest", "interest_rate_spread", "upfront_charges", "loan_amount", "term"],
-                       options.sketch_k)
+                       options.sketch_k, options.mark_imputed)
     df = filter_required_key(df, ["applicant_id"])
     df = fill_constant(df, {"year": 2019, "application_status": 0})
     df = normalize_columns(df, ["loan_type", "loan_purpose", "submission_of_application", "region",
@@ -102,8 +106,8 @@ def clean_credit_history(bronze: DataFrame, options: CleaningOptions = CleaningO
     df = normalize_columns(df, HISTORY_TEXT)
     df = df.withColumn("open_credit", blank_to_unknown("open_credit", UNKNOWN))
     df = null_out_of_range(df, {"credit_score": (300, 850)})
-    df = impute_median(df, ["credit_score"], options.sketch_k)
-    df = fill_constant(df, {"debt_to_income_ratio": 0.0})
+    df = impute_median(df, ["credit_score"], options.sketch_k, options.mark_imputed)
+    df = fill_constant(df, {"debt_to_income_ratio": 0.0}, options.mark_imputed)
     df = df.withColumns({
         "credit_score_band": credit_score_band("credit_score"),
         "risk_category": risk_category("credit_score", "debt_to_income_ratio"),
@@ -121,7 +125,7 @@ def clean_loan_details(bronze: DataFrame, options: CleaningOptions = CleaningOpt
     df = cast_safe(df, {"loan_amount": "double", "loan_term": "int", "property_value": "double",
                         "loan_to_value": "double"})
     df = null_out_of_range(df, {"loan_to_value": (0, 100), "loan_term": (1, 600)})
-    df = impute_median(df, ["loan_amount", "loan_term", "loan_to_value", "property_value"], options.sketch_k)
+    df = impute_median(df, ["loan_amount", "loan_term", "loan_to_value", "property_value"], options.sketch_k, options.mark_imputed)
     df = normalize_columns(df, ["loan_type", "loan_purpose"])
     df = normalize_if_present(df, ["interest_only", "neg_amortization"])
     df = df.withColumn("loan_size_category", loan_size_category("loan_amount"))
@@ -131,7 +135,7 @@ def clean_loan_details(bronze: DataFrame, options: CleaningOptions = CleaningOpt
         (F.col("loan_to_value").isNull(), "INVALID_LTV", "Loan to value invalid"),
     ])
     df = ensure_columns(df, {"construction_type": UNKNOWN, "occupancy_type": UNKNOWN, "total_units": UNKNOWN,
-                             "security_type": UNKNOWN})
+                             "security_type": UNKNOWN, "secured_by": UNKNOWN})
     return stamp_metadata(df, options.now)
 
 
@@ -142,7 +146,7 @@ def clean_economic_indicators(bronze: DataFrame, options: CleaningOptions = Clea
     df = cast_safe(df, {"avg_property_value": "double", "avg_interest_rate": "double",
                         "interest_rate_spread": "double"})
     df = null_negative(df, ["avg_interest_rate", "interest_rate_spread"])
-    df = impute_median(df, ["avg_property_value", "avg_interest_rate", "interest_rate_spread"], options.sketch_k)
+    df = impute_median(df, ["avg_property_value", "avg_interest_rate", "interest_rate_spread"], options.sketch_k, options.mark_imputed)
     df = df.withColumns({
         "interest_rate_category": interest_rate_category("avg_interest_rate"),
         "property_value_category": property_value_category("avg_property_value"),
