@@ -8,7 +8,7 @@ independently of the Spark code.  Queries that carry a run time, estimate
 
 from __future__ import annotations
 
-from lendscope.plans import audits, checks, insights, reports, silver, star
+from lendscope.plans import applications, audits, checks, insights, portfolio, reports, silver, star
 from lendscope.streaming import monitors
 
 _SILVER = f"WITH {silver.SILVER_TABLES_SQL}"
@@ -30,6 +30,11 @@ def reference_sql() -> dict[str, str]:
         "range_violations": audits.RANGE_VIOLATIONS_SQL,
         "imputation_audit": audits.IMPUTATION_AUDIT_SQL,
         "application_resend_history": audits.APPLICATION_RESEND_HISTORY_SQL,
+        "application_version_diffs": applications.APPLICATION_VERSION_DIFFS_SQL,
+        "default_vintage_curve": applications.DEFAULT_VINTAGE_CURVE_SQL,
+        "application_anomalies": applications.APPLICATION_ANOMALIES_SQL,
+        "population_stability_by_year": f"{_STAR}{portfolio.POPULATION_STABILITY_BY_YEAR_SELECT}",
+        "collateral_revaluation": f"{_STAR}{portfolio.COLLATERAL_REVALUATION_SELECT}",
         "late_arrivals": audits.LATE_ARRIVALS_SQL,
         "quality_flag_counts": f"{_SILVER} {insights.QUALITY_FLAG_COUNTS_SELECT}",
         "indicator_expectations": f"{_SILVER} {insights.INDICATOR_EXPECTATIONS_SELECT}",

@@ -40,7 +40,7 @@ FACT_COLUMNS = [
 
 # Dimension attributes carried next to the fact for reporting (same values a join by key returns).
 REPORT_ATTRIBUTES = ["age", "income", "region", "loan_type", "loan_purpose", "loan_term", "loan_size_category",
-                     "credit_score", "credit_score_band", "market_rate"]
+                     "credit_score", "credit_score_band", "market_rate", "property_value"]
 
 
 def applicant_key(col: str = "applicant_id"):
@@ -131,7 +131,7 @@ def fact_with_attributes(silver: Silver) -> DataFrame:
     """
     apps = silver.applications.select("applicant_id", "year", "rate_of_interest", "application_status")
     profiles = _known(silver.profiles).select("applicant_id", "age", "income", "region")
-    loans = _known(silver.loans).select("applicant_id", "loan_amount", "loan_to_value", "loan_type",
+    loans = _known(silver.loans).select("applicant_id", "loan_amount", "loan_to_value", "property_value", "loan_type",
                                         "loan_purpose", "loan_term", "loan_size_category")
     history = (_known(silver.history).filter(F.col("credit_score").isNotNull())
                .select("applicant_id", "credit_score", "credit_score_band", "debt_to_income_ratio",

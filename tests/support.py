@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -34,6 +36,10 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]")
+        if len(s) and isinstance(s.iloc[0], (list, np.ndarray)):
+            out[c] = [", ".join(map(str, v)) for v in s]
+        if len(s) and type(s.iloc[0]) is date:
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
     return out
 
 

@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from lendscope.plans import audits, checks, gold, insights, reports, silver, star
+from lendscope.plans import applications, audits, checks, gold, insights, portfolio, reports, silver, star
 from lendscope.plans.reference_sql import reference_sql
 from lendscope.streaming import monitors
 from tests.support import assert_same, run_sql
 
-MODULES = (silver, star, reports, audits, insights, checks, monitors)
+MODULES = (silver, star, reports, audits, insights, checks, monitors, applications, portfolio)
 FOLDERS = ("sf0.001", "odd")
 
 
