@@ -109,9 +109,14 @@ def default_probability_model(spark: SparkSession, source_dir: str, model_path:
     return spark.read.parquet(f"{path}/held_out_metrics")
 
 
-def default_probability_scores(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Score every fact application and replace the default_scores table with the result."""
-    trained = train(fact_with_attributes(build_silver(spark, source_dir, CleaningOptions())))
-    scores = score(trained).select("applicant_id", "held_out", "default_probability")
+def default_probability_scores(spark: SparkSession, source_dir: str, target: str | None = None,
+                               model_path: str | None = None) -> DataFrame:
+    """Score every fact application and replace the default_scores table with the result.
+
+    A model saved at ``model_path`` is loaded; without one, a model is trained.
+    """
+    facts = fact_with_attributes(build_silver(spark, source_dir, CleaningOptions()))
+    ready = TrainedModel(PipelineModel.load(model_path), training_frame(facts)) if model_path else train(facts)
+    scores = score(ready).select("applicant_id", "held_out", "default_probability")
     path = target or f"{checkpoint_root(spark)}/lendscope/tables/default_scores"
     return sink_table(scores, "default_scores", "Default probability of every fact application", path=path)

@@ -8,8 +8,8 @@ independently of the Spark code.  Queries that carry a run time, estimate
 
 from __future__ import annotations
 
-from lendscope.plans import applications, audits, checks, insights, portfolio, reports, silver, star
-from lendscope.streaming import monitors
+from lendscope.plans import applications, audits, checks, insights, portfolio, reconciliation, reports, silver, star
+from lendscope.streaming import monitors, ratings
 
 _SILVER = f"WITH {silver.SILVER_TABLES_SQL}"
 _STAR = f"WITH {silver.SILVER_TABLES_SQL}, {star.STAR_SQL_CTES}"
@@ -35,6 +35,8 @@ def reference_sql() -> dict[str, str]:
         "application_anomalies": applications.APPLICATION_ANOMALIES_SQL,
         "population_stability_by_year": f"{_STAR}{portfolio.POPULATION_STABILITY_BY_YEAR_SELECT}",
         "collateral_revaluation": f"{_STAR}{portfolio.COLLATERAL_REVALUATION_SELECT}",
+        "row_reconciliation": f"{_STAR}{reconciliation.ROW_RECONCILIATION_SELECT}",
+        "streaming_risk_ratings": f"{_SILVER} {ratings.STREAMING_RISK_RATINGS_SELECT}",
         "late_arrivals": audits.LATE_ARRIVALS_SQL,
         "quality_flag_counts": f"{_SILVER} {insights.QUALITY_FLAG_COUNTS_SELECT}",
         "indicator_expectations": f"{_SILVER} {insights.INDICATOR_EXPECTATIONS_SELECT}",

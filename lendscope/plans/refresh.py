@@ -7,6 +7,7 @@ leaves the earlier layers in place.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from lendscope.plans.bronze import BRONZE_COMMENTS, bronze_table
 from lendscope.plans.gold import GOLD_COMMENT, risk_features
 from lendscope.operators.quality import dq_expectations
 from lendscope.plans.insights import INDICATOR_EXPECTATIONS
-from lendscope.plans.silver import CLEANERS, SILVER_COMMENTS, CleaningOptions, Silver
+from lendscope.plans.silver import CLEANERS, SILVER_COMMENTS, CleaningOptions, stored_silver
 from lendscope.plans.star import DIMENSION_COMMENTS, star_from
 from lendscope.session import checkpoint_root
 from lendscope.sources.parquet import sink_table
@@ -34,20 +35,23 @@ def default_target(spark: SparkSession) -> str:
 
 
 def medallion_refresh(spark: SparkSession, source_dir: str, target: str | None = None,
-                      database: str | None = None, buckets: int | None = None, now: datetime | None = None) -> DataFrame:
+                      database: str | Mapping[str, str] | None = None, buckets: int | None = None,
+                      now: datetime | None = None) -> DataFrame:
     """Rebuild all 19 tables in layer order and report the rows written per table.
 
     Writes replace earlier contents, so a rerun on unchanged input gives the
     same counts.  Adaptive execution sizes the files.  With ``buckets`` (about
     one per 128-256 MB of a silver table) the applicant-keyed silver tables are
     bucketed instead, which spares later joins on stored tables their shuffle.
+    ``database`` holds all tables, or maps each layer (bronze, silver, gold) to its own.
     """
+    databases = dict(database) if isinstance(database, Mapping) else dict.fromkeys(("bronze", "silver", "gold"), database)
     root = (target or default_target(spark)).rstrip("/")
     run_time = now or datetime.now(timezone.utc)
     written: list[tuple[str, str, int]] = []
 
     def write(layer: str, name: str, df: DataFrame, comment: str, bucket_col: str | None = None) -> DataFrame:
-        stored = sink_table(df, name, comment, database=database, path=f"{root}/{name}",
+        stored = sink_table(df, name, comment, database=databases[layer], path=f"{root}/{name}",
                             bucket_by=(buckets, bucket_col) if buckets and bucket_col else None)
         written.append((layer, name, stored.count()))
         return stored
@@ -63,14 +67,11 @@ def medallion_refresh(spark: SparkSession, source_dir: str, target: str | None =
     sink_table(dq_expectations(silver_tables["economic_indicators"], INDICATOR_EXPECTATIONS),
                "silver_economic_indicators_expectations",
                "Expectation results of the stored silver economic indicators, recorded with each write",
-               database=database, path=f"{root}/silver_economic_indicators_expectations")
-    silver = Silver(silver_tables["applicant_profiles"], silver_tables["credit_applications"],
-                    silver_tables["credit_history"], silver_tables["loan_details"],
-                    silver_tables["economic_indicators"])
+               database=databases["silver"], path=f"{root}/silver_economic_indicators_expectations")
+    silver = stored_silver(spark, databases["silver"])
     write("gold", "gold_risk_features", risk_features(silver, run_time), GOLD_COMMENT)
-    qualified = f"{database}.gold_risk_features" if database else "gold_risk_features"
-    view = f"{database}.risk_features" if database else "risk_features"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {qualified}")
+    gold = f"{databases['gold']}." if databases["gold"] else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {gold}risk_features AS SELECT * FROM {gold}gold_risk_features")
     for name, df in star_from(silver).as_dict().items():
         write("gold", name, df, DIMENSION_COMMENTS[name])
     return spark.createDataFrame(written, REFRESH_SCHEMA)

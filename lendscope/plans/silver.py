@@ -23,6 +23,7 @@ from lendscope.operators.quality import dq_flag
 from lendscope.operators.stats import DEFAULT_SKETCH_K, impute_median
 from lendscope.plans.bronze import bronze_table
 from lendscope.plans.sql_text import dec, integer_part, norm, order_list
+from lendscope.sources.parquet import scan_table
 
 SILVER_COMMENTS = {
     "applicant_profiles": "Applicant profiles: one row per id, typed income, normalised text, quality flag",
@@ -203,6 +204,11 @@ def build_silver(spark: SparkSession, source_dir: str, options: CleaningOptions
     return silver_from_bronze(bronze, options)
 
 
+def stored_silver(spark: SparkSession, database: str | None = None) -> Silver:
+    """The silver tables of an earlier run, by name: what reports, checks and gold tables can start from."""
+    return Silver(*[scan_table(spark, f"silver_{t}", database) for t in CLEANERS])
+
+
 def silver_applicant_profiles(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Cleaned applicant profiles."""
     return clean_applicant_profiles(bronze_table(spark, source_dir, "applicant_profiles", now), CleaningOptions(now))

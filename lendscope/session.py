@@ -48,6 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Streams started from now on keep their state in RocksDB, so it may outgrow executor memory.
+
+    A setting of the session's own wins; a stream that has run before keeps the store it began with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBackedStateStoreProvider" in spark.conf.get(key):
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     """The folder where a stream over one source keeps its output and its progress between runs."""
     return f"{checkpoint_root(spark)}/lendscope/streams/{name}/{hashlib.md5(source.encode()).hexdigest()}"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.text import normalize
 from lendscope.schemas import CREDIT_APPLICATIONS
-from lendscope.session import stream_dir
+from lendscope.session import keep_state_on_disk, stream_dir
 from lendscope.sources.parquet import table_path
 from lendscope.streaming.ingest import read_application_stream
 
@@ -30,6 +30,7 @@ def run_update_stream(updates: DataFrame, target: str, checkpoint: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
+    keep_state_on_disk(updates.sparkSession)
     query = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
