@@ -7,8 +7,10 @@ results: medians see deduplicated rows after range checks.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,42 +173,53 @@ CLEANERS = {
 }
 
 
-@dataclass(frozen=True)
 class Silver:
-    """The five silver tables of one run."""
+    """The five silver tables of one run.
+
+    ``table`` gives a silver table by its raw table's name; it is asked only for tables that are
+    used, and once for each, so a query plans no more cleaning than it needs.
+    """
+
+    def __init__(self, table: Callable[[str], DataFrame]):
+        self._table = cache(table)
+
+    @property
+    def profiles(self) -> DataFrame:
+        return self._table("applicant_profiles")
+
+    @property
+    def applications(self) -> DataFrame:
+        return self._table("credit_applications")
+
+    @property
+    def history(self) -> DataFrame:
+        return self._table("credit_history")
+
+    @property
+    def loans(self) -> DataFrame:
+        return self._table("loan_details")
 
-    profiles: DataFrame
-    applications: DataFrame
-    history: DataFrame
-    loans: DataFrame
-    indicators: DataFrame
+    @property
+    def indicators(self) -> DataFrame:
+        return self._table("economic_indicators")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {"silver_applicant_profiles": self.profiles, "silver_credit_applications": self.applications,
-                "silver_credit_history": self.history, "silver_loan_details": self.loans,
-                "silver_economic_indicators": self.indicators}
+        return {f"silver_{t}": self._table(t) for t in CLEANERS}
 
 
-def silver_from_bronze(bronze: dict[str, DataFrame], options: CleaningOptions = CleaningOptions()) -> Silver:
-    """Clean all five bronze frames (keyed by raw table name)."""
-    return Silver(
-        profiles=clean_applicant_profiles(bronze["applicant_profiles"], options),
-        applications=clean_credit_applications(bronze["credit_applications"], options),
-        history=clean_credit_history(bronze["credit_history"], options),
-        loans=clean_loan_details(bronze["loan_details"], options),
-        indicators=clean_economic_indicators(bronze["economic_indicators"], options),
-    )
+def silver_from_bronze(bronze: Mapping[str, DataFrame], options: CleaningOptions = CleaningOptions()) -> Silver:
+    """Silver tables from bronze frames (keyed by raw table name)."""
+    return Silver(lambda t: CLEANERS[t](bronze[t], options))
 
 
 def build_silver(spark: SparkSession, source_dir: str, options: CleaningOptions = CleaningOptions()) -> Silver:
     """Silver tables straight from the raw sources (bronze computed lazily on the way)."""
-    bronze = {t: bronze_table(spark, source_dir, t, options.now) for t in CLEANERS}
-    return silver_from_bronze(bronze, options)
+    return Silver(lambda t: CLEANERS[t](bronze_table(spark, source_dir, t, options.now), options))
 
 
 def stored_silver(spark: SparkSession, database: str | None = None) -> Silver:
     """The silver tables of an earlier run, by name: what reports, checks and gold tables can start from."""
-    return Silver(*[scan_table(spark, f"silver_{t}", database) for t in CLEANERS])
+    return Silver(lambda t: scan_table(spark, f"silver_{t}", database))
 
 
 def silver_applicant_profiles(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
