@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from lendscope.plans.applications import version_diffs, vintage_curve
+from lendscope.plans.gold import risk_features
 from lendscope.plans.landing import land_loans
 from lendscope.plans.portfolio import accuracy_by_group, rating_evidence, revalue_collateral
 from lendscope.plans.silver import CleaningOptions, silver_from_bronze
@@ -84,6 +85,9 @@ def test_evidence_tells_reported_from_filled_in(spark):
     assert (got[2].credit_score, got[2].credit_score_imputed, got[2].debt_to_income_ratio_imputed) == (590, True, True)
     assert (got[3].risk_category, got[3].credit_score_band, got[3].expected_default_probability, got[3].credit_score_imputed) == (
         "UNKNOWN", "UNKNOWN", None, None)
+    features = {label: risk_features(silver, unknown_label=label).filter("applicant_id = 3").collect()[0] for label in (None, "NONE")}
+    assert [(r.credit_score_band, r.risk_category, r.expected_default_probability) for r in features.values()] == [
+        ("Excellent", "LOW_RISK", 0.05), ("NONE", "NONE", None)]
 
 
 def test_loan_deliveries_with_other_columns_share_a_table(spark, tmp_path):
