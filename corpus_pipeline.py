@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.common import read_table, stored
 from lendscope.llm.decontamination import find_leaks
 from lendscope.llm.language import UNKNOWN, held_out, predict_language, train_network
-from lendscope.llm.lines import drop_frequent_lines, empty_index
+from lendscope.llm.lines import drop_repeated_lines, empty_index
 from lendscope.llm.near_duplicates import near_duplicate_groups
 from lendscope.llm.pieces import encode_documents, model_path
 
@@ -26,8 +26,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take out lines that ten or more documents hold."""
-    cleaned = drop_frequent_lines(docs, empty_index(spark, 10).add(docs))
+    """Leave lines that ten or more documents hold in the first of them only.
+
+    Documents of which nothing is left go: all they said stands in others.
+    """
+    cleaned = drop_repeated_lines(docs, empty_index(spark, 10).add(docs))
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"\S"))
     return cleaned.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
 
 

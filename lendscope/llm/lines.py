@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import cuckoo
-from lendscope.llm.common import in_slices, read_table, stored, text_bytes, with_columns
+from lendscope.llm.common import NO_ID, in_slices, keyed, read_table, stored, text_bytes, with_columns
 
 SHARD_KEYS = 100_000  # frequent lines a shard is laid out for
 SHARD_BUCKETS = 1 << 16  # room for 262,144 lines, so that a shard can grow
@@ -131,6 +131,10 @@ def _without_lines(docs: DataFrame, text_column: str, dropped: Callable[[pa.Reco
         lines = [text_bytes(t).split(b"\n") for t in texts]
         sizes = [len(own) for own in lines]
         gone = np.split(dropped(rows, lines), np.cumsum(sizes)[:-1])
+        if "_first" in rows.schema.names:  # lines that stay in this document
+            for own, marks, first in zip(lines, gone, rows.column("_first").to_pylist()):
+                if first:
+                    marks &= ~np.isin(line_keys(own), np.array([(k["high"], k["low"]) for k in first], KEY))
         kept = [b"\n".join([x for x, g in zip(own, marks.tolist()) if not g]).decode() if marks.any() else t or ""
                 for t, own, marks in zip(texts, lines, gone)]
         return [sizes, [int(marks.sum()) for marks in gone], kept]
@@ -138,6 +142,38 @@ def _without_lines(docs: DataFrame, text_column: str, dropped: Callable[[pa.Reco
     return with_columns(docs, text_column, {"n_lines": pa.int64(), "n_dropped": pa.int64(), "kept_text": pa.string()}, lambda: rebuild)
 
 
+def first_holders(docs: DataFrame, index: LineIndex, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """For each frequent line the document with the smallest id that holds it, as (id, text_hash, lines).
+
+    ``lines`` are the keys of all lines that the document is the first to hold. Among documents of
+    the same id the hash of the text decides; a missing id counts as the largest.
+    """
+    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in in_slices(batches, "text"):
+            keys = [np.unique(line_keys(text_bytes(t).split(b"\n"))) for t in part["text"]]
+            sizes, keys = [len(own) for own in keys], np.concatenate(keys)
+            yield pd.DataFrame({"high": keys["high"], "low": keys["low"], "id": np.repeat(part["id"].to_numpy(), sizes),
+                                "text_hash": np.repeat(part["text_hash"].to_numpy(), sizes)})
+
+    lines = keyed(docs, id_column, text_column).mapInPandas(held, "high long, low long, id long, text_hash long")
+    first = lines.groupBy("high", "low").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+    frequent = index.counts.where(f"n_docs >= {index.min_documents}").select("high", "low")
+    return (first.join(frequent, ["high", "low"]).groupBy("first.id", "first.text_hash")
+            .agg(F.collect_list(F.struct("high", "low")).alias("lines")))
+
+
+def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Like ``drop_frequent_lines``, but each line stays in the first document that holds it.
+
+    So no text is lost, however many copies of it there are.
+    """
+    first = first_holders(docs, index, id_column, text_column).select(
+        F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash"), F.col("lines").alias("_first"))
+    key = ((F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID)) == F.col("_id"))
+           & (F.xxhash64(docs[text_column]) == F.col("_text_hash")))
+    return drop_frequent_lines(docs.join(first, key, "left").drop("_id", "_text_hash"), index, text_column).drop("_first")
+
+
 def drop_frequent_lines(docs: DataFrame, index: LineIndex, text_column: str = "text") -> DataFrame:
     """Remove every line that at least ``index.min_documents`` indexed documents hold.
 

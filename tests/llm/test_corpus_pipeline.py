@@ -19,3 +19,14 @@ def test_stages_take_effect(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         ids = stage(spark, ids, str(tmp_path))
     assert ids.count() == 0
+
+
+def test_one_copy_of_a_text_with_many_copies_stays(spark):
+    rng = random.Random(5)
+    copied, own = prose(rng, 60) + "\nthe end", [prose(rng, 40) for _ in range(3)]
+    docs = frame(spark, [own[0]] + [copied] * 14 + [own[1] + "\nthe end", own[2]], [1, *range(20, 6, -1), 30, None])
+    kept = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: own[0], 7: copied, 30: own[1], None: own[2]}
+    same = frame(spark, [f"{copied}\n{i}" for i in range(12)], [None] * 6 + [4] * 6)
+    texts = [r["text"] for r in corpus_pipeline.drop_shared_lines(spark, same, "").collect()]
+    assert sum(copied in t for t in texts) == 1 and len(texts) == 12
