@@ -2,7 +2,8 @@
 
 A document is a set of weighted terms: its word pairs, weighted by how often they occur.
 Each sample draws, for every term, a value from gamma-distributed numbers that belong to
-the term and the sample, and keeps the smallest. Two documents keep the same one with a
+the term and the sample, and keeps the smallest. The numbers are made from the term's hash
+when needed, so that any number of terms stay apart. Two documents keep the same one with a
 probability equal to the generalised Jaccard similarity of their weights, so the share of
 equal samples estimates that similarity.
 """
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,49 +19,57 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import hash_words, in_slices, keyed, known_id, read_table, shingle_hashes, stored, text_bytes
+from lendscope.llm.common import hash_words, in_slices, keyed, known_id, mix, read_table, shingle_hashes, stored, text_bytes
 
 SAMPLES = 128
-TERMS = 1 << 16  # term hashes; the random numbers of all of them fit in a task's memory
+BLOCK = 1024  # terms whose numbers are made at a time
+_FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-@lru_cache(1)
-def _draws() -> tuple[np.ndarray, ...]:
-    """For each term hash and sample: r, beta and ln(c) - r, and the value for a weight of 1.
+def _uniform(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers as numbers between 0 and 1, both excluded."""
+    return ((x >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52
 
-    r and c follow the gamma distribution of shape 2, beta is uniform.
-    """
-    random = np.random.default_rng(2024)
-    uniform = lambda: 1 - random.random((TERMS, SAMPLES), dtype=np.float32)
-    r = -np.log(uniform()) - np.log(uniform())
-    rest = np.log(-np.log(uniform()) - np.log(uniform())) - r
-    beta = uniform()
-    return r, beta, rest, _values(np.ones((TERMS, 1), np.float32), r, beta, rest)
 
+def _values(numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """ln of the value that each term puts forward at its weight, and the level of the weight.
 
-def _values(weights: np.ndarray, r: np.ndarray, beta: np.ndarray, rest: np.ndarray) -> np.ndarray:
-    """ln of the value that each term puts forward; equal only for the same term at the same level."""
-    return rest - r * (np.floor(np.log(weights) / r + beta) - beta)
+    r and c follow the gamma distribution of shape 2 and beta is uniform, all three independent.
+    They are built from exponential numbers so that the value at a weight of 1, ``one``, grows with
+    the term's number: c = one + another; r = ln(c / one) + a third, which is r * beta.
+    """
+    one = -np.log1p(-_uniform(numbers))
+    c = one - np.log(_uniform(mix(numbers ^ np.uint64(0x9E3779B97F4A7C15))))
+    third = -np.log(_uniform(mix(numbers ^ np.uint64(0xC2B2AE3D27D4EB4F))))
+    r = np.log(c / one) + third
+    level = np.floor((np.log(weights) + third) / r)
+    return np.log(c) - r * (level + 1) + third, level
 
 
 def weighted_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Term hashes of a text's word pairs, and how often each occurs."""
-    pairs = shingle_hashes(hash_words(text_bytes(text).split()), 2)
-    return np.unique((pairs >> np.uint64(48)).astype(np.int64), return_counts=True)
+    """64-bit term hashes of a text's word pairs, and how often each occurs."""
+    return np.unique(shingle_hashes(hash_words(text_bytes(text).split()), 2), return_counts=True)
 
 
 def fingerprint(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """SAMPLES numbers of 16 bits; all 0 for a text without words."""
     if not len(terms):
         return np.zeros(SAMPLES, np.uint16)
-    r, beta, rest, single = _draws()
-    best = single[terms[weights == 1]].min(0, initial=np.inf)
-    more = weights > 1
-    if more.any():
-        at = terms[more]
-        best = np.minimum(best, _values(weights[more, None].astype(np.float32), r[at], beta[at], rest[at]).min(0))
-    bits = best.astype(np.float32).view(np.uint32) * np.uint32(0x9E3779B1)
-    return np.maximum((bits >> np.uint32(16)).astype(np.uint16), 1)
+    # Of the terms that occur once, the one with the smallest number has the smallest value.
+    once, more = terms[weights == 1, None], np.flatnonzero(weights > 1)
+    chosen, best = np.zeros(SAMPLES, np.uint64), np.full(SAMPLES, np.inf)
+    if len(once):
+        chosen = np.min([(once[i:i + BLOCK] * _FACTORS).min(0) for i in range(0, len(once), BLOCK)], 0)
+        best = np.log(-np.log1p(-_uniform(chosen)))
+    for i in range(0, len(more), BLOCK):
+        at = more[i:i + BLOCK]
+        numbers = terms[at, None] * _FACTORS
+        values, levels = _values(numbers, weights[at, None])
+        least = values.argmin(0)[None]
+        value, level, number = (np.take_along_axis(x, least, 0)[0] for x in (values, levels, numbers))
+        chosen = np.where(value < best, number + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), chosen)
+        best = np.minimum(best, value)
+    return np.maximum((mix(chosen) >> np.uint64(48)).astype(np.uint16), 1)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -22,6 +22,12 @@ def test_collision_rate_is_the_similarity():
     assert abs(sum(errors) / len(errors)) < 0.02 and max(map(abs, errors)) < 0.2
 
 
+def test_long_unrelated_texts_are_not_alike():
+    for words in (20_000, 200_000):
+        a, b = (text_fingerprint(" ".join(f"{side}{n}" for n in range(words))) for side in "ab")
+        assert likeness(a, b) < 0.03
+
+
 def test_neighbours(spark):
     rng = random.Random(4)
     texts = [None, "", "x", "é" * 7, " ", prose(rng, 9000)] + [prose(rng, rng.randrange(1, 60)) for _ in range(60)]
