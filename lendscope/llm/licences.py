@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.common import read_table
 
-# Licence sentences as they are published, by identifier.
+# Licence sentences as they are published, by identifier. Those of the GNU licences begin after
+# 'This program is free software', as many texts put a name there.
 SENTENCES = {
     "mit_grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
     "mit_notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -30,6 +31,18 @@ SENTENCES = {
     "gpl3_name": "This work is licensed under the GNU General Public License, version 3.",
     "gpl3_grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl2_grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl2_only_grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "lgpl2_grant": "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "lgpl21_grant": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl3_grant": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl3_grant": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "mpl2_grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl2_copy": "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "epl1_grant": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl2_grant": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "epl2_grant_2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-2.0/",
+    "unlicense_grant": "This is free and unencumbered software released into the public domain.",
+    "unlicense_use": "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
     "bsd_grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd_source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd_binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -56,6 +69,18 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl3_grant"]),
     ("GPL-2.0-or-later", ["gpl2_grant"]),
     ("GPL-3.0-only", ["gpl3_name"]),
+    ("GPL-2.0-only", ["gpl2_only_grant"]),
+    ("LGPL-2.0-or-later", ["lgpl2_grant"]),
+    ("LGPL-2.1-or-later", ["lgpl21_grant"]),
+    ("LGPL-3.0-or-later", ["lgpl3_grant"]),
+    ("AGPL-3.0-or-later", ["agpl3_grant"]),
+    ("MPL-2.0", ["mpl2_grant", "mpl2_copy"]),
+    ("MPL-2.0", ["mpl2_grant"]),
+    ("EPL-1.0", ["epl1_grant"]),
+    ("EPL-2.0", ["epl2_grant"]),
+    ("EPL-2.0", ["epl2_grant_2"]),
+    ("Unlicense", ["unlicense_grant", "unlicense_use"]),
+    ("Unlicense", ["unlicense_grant"]),
     ("CC-BY-4.0", ["cc_by_grant"]),
     ("CC-BY-4.0", ["cc_by_name"]),
     ("CC-BY-SA-4.0", ["cc_by_sa_name"]),
@@ -63,10 +88,14 @@ RULES = [
     ("CC0-1.0", ["cc0_grant"]),
 ]
 
+BETWEEN_WORDS = "(?:https?:|[^0-9a-z])+"  # addresses are quoted with either protocol
+# Most BSD texts name their own holder here, often with a stop in the name.
+HOLDER = r"(?i)\bneither\W+the\W+names?\W+of\W(?s:.{1,200}?)\Wnor\W+the\W+names\W+of\W+(?:its|their|the|any|other)\W+contributors\b"
+
 
 def normalised(sentence: str) -> str:
     """Lower-case words with single spaces, as the scan makes them."""
-    return re.sub(r"[^0-9a-z]+", " ", sentence.lower()).strip()
+    return re.sub(BETWEEN_WORDS, " ", sentence.lower()).strip()
 
 
 def _telling_words(known: list[str]) -> list[str]:
@@ -80,9 +109,13 @@ def _telling_words(known: list[str]) -> list[str]:
 
 
 def _sentences(text: Column, known: list[str]) -> Column:
-    """Sentences end at a stop before white space, at a blank line, and where a known one starts a line."""
+    """Sentences end at a stop before white space, at a blank line, and where a known one starts a line.
+
+    Lines with comment signs only are blank. 'Software;' ends a sentence too, and 'v.' does not.
+    """
     openings = "|".join(sorted({r"\W+".join(s.split()[:9]) for s in known}))
-    return F.split(text, rf"(?<=[.!?:])\s+|\n\s*\n|\n(?=[^\p{{L}}\p{{N}}\n]*(?i:{openings}))")
+    text = F.regexp_replace(text, HOLDER, "Neither the name of the copyright holder nor the names of its contributors")
+    return F.split(text, rf"(?<=[.!?:]|(?i:software;))(?<!\s[vV]\.)\s+|\n[\s*/#;]*\n|\n(?=[^\p{{L}}\p{{N}}\n]*(?i:{openings}))")
 
 
 def scan_licences(docs: DataFrame, text_column: str = "text", sentences: dict[str, str] | None = None,
@@ -102,7 +135,7 @@ def scan_licences(docs: DataFrame, text_column: str = "text", sentences: dict[st
     lengths = sorted({len(s) for s in known})
 
     def recognised(sentence: Column, number: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(sentence), "[^0-9a-z]+", " "))
+        plain = F.trim(F.regexp_replace(F.lower(sentence), BETWEEN_WORDS, " "))
         return F.when(F.length(sentence) >= lengths[0], F.concat(lookup[plain], F.lit("@"), number.cast("string")))
 
     # The sequence as text, each entry ' name@number '; a matched run becomes ' =licence@number '.
