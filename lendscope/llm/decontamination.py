@@ -26,6 +26,7 @@ EXPECTED = 1e-4  # a seed may turn up by chance once in this many documents' sha
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 BLOCK_CHARACTERS = 20_000_000  # most text of benchmark items that travels at once
 LEAST_SCORE = 0.4  # of the score of a full copy
+SURE_SCORE = 13  # enough for items of any length; unrelated texts were seen to reach 6
 
 
 def item_words(text: str | None) -> list[bytes]:
@@ -94,7 +95,7 @@ class _Items:
         order = np.argsort(np.concatenate(seed), kind="stable")
         self.seed, self.item, self.offset = (np.concatenate(x)[order] for x in (seed, item, offset))
 
-    def leaks(self, docs: list[np.ndarray], least: float) -> list[tuple[int, int, float, int, int]]:
+    def leaks(self, docs: list[np.ndarray], least: float, sure: float) -> list[tuple[int, int, float, int, int]]:
         """(document, item, share of a full score, first and last word) for each item that a document holds."""
         gap = np.array([-2])
         words = np.concatenate([x for doc in docs for x in (doc, gap)])
@@ -121,16 +122,25 @@ class _Items:
                 text = docs[d][b:b + 3 * len(self.words[i])]
                 windows[row, :len(text)] = text
             score, end = align(items, windows)
-            for row in np.flatnonzero(score >= least * size).tolist():
-                pair, share, stop = (int(doc[row]), int(item[row])), score[row] / size[row], int(begin[row] + end[row])
+            good = np.flatnonzero(score >= np.minimum(least * size, sure))
+            back = np.full((len(good), windows.shape[1]), -2)  # aligned backwards from its end, a match ends where it starts
+            for n, row in enumerate(good):
+                back[n, :end[row] + 1] = windows[row, end[row]::-1]
+            start = begin[good] + end[good] - align(items[good, ::-1], back)[1]
+            for row, first in zip(good.tolist(), start.tolist()):
+                pair, share = (int(doc[row]), int(item[row])), score[row] / size[row]
                 if share > found.get(pair, (0,))[0]:
-                    found[pair] = (float(share), max(0, stop - int(size[row]) + 1), stop)
+                    found[pair] = (float(share), first, int(begin[row] + end[row]))
         return [(d, int(self.ids[i]), *rest) for (d, i), rest in found.items()]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               item_column: str = "item_id", item_text: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
-    """One row per document and benchmark item that it contains.
+               item_column: str = "item_id", item_text: str = "text", least_score: float = LEAST_SCORE,
+               sure_score: float = SURE_SCORE) -> DataFrame:
+    """One row per document and benchmark item that it contains, whole or in part.
+
+    A match scores ``least_score`` of a full copy, or has ``sure_score`` more words in common with the
+    item than differ, so that a passage of a long item counts too.
 
     Returns the document's id, the item's id, ``score`` (1 for a full copy), and about where
     it lies: ``first_word`` and ``last_word`` count the document's words from 0. Items of fewer
@@ -147,11 +157,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
         known = _Items(sorted((r["item"], w) for r in rows if len(w := item_words(r["text"])) >= SEED_WORDS))
         if len(known.ids):
-            result = result.unionByName(_leaks_of(texts, known, least_score).toDF(*result.columns))
+            result = result.unionByName(_leaks_of(texts, known, least_score, sure_score).toDF(*result.columns))
     return result
 
 
-def _leaks_of(texts: DataFrame, items: _Items, least: float) -> DataFrame:
+def _leaks_of(texts: DataFrame, items: _Items, least: float, sure: float) -> DataFrame:
     context = texts.sparkSession.sparkContext
     plain = context.broadcast(items)
 
@@ -171,7 +181,7 @@ def _leaks_of(texts: DataFrame, items: _Items, least: float) -> DataFrame:
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in in_slices(batches, "text"):
-            found = seeded.value.leaks([seeded.value.numbers(t) for t in part["text"]], least)
+            found = seeded.value.leaks([seeded.value.numbers(t) for t in part["text"]], least, sure)
             rows = pd.DataFrame(found, columns=["id", "item", "score", "first", "last"])
             yield rows.assign(id=part["id"].to_numpy(object)[rows["id"].to_numpy(np.int64)])
 

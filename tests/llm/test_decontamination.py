@@ -54,3 +54,16 @@ def test_seeds_survive_an_item_in_every_document(spark):
     assert find_leaks(docs, benchmark).count() == 200
     assert find_leaks(frame(spark, []), benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_parts_and_paraphrases_of_long_items(spark):
+    rng = random.Random(12)
+    item = prose(rng, 300).split()
+    replaced = set(rng.sample(range(300), 100))
+    changed = [f"other{n}" if n in replaced else w for n, w in enumerate(item)]
+    around = [prose(rng, 50).split() for _ in range(4)]
+    texts = [around[0] + item[100:200] + around[1], around[2] + changed, around[3] + item[40:48] + around[1]]
+    benchmark = spark.createDataFrame([(3, " ".join(item))], "item_id long, text string")
+    found = {r["doc_id"]: r for r in find_leaks(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()}
+    assert set(found) == {1, 2}
+    assert (found[1]["first_word"], found[1]["last_word"]) == (len(around[0]), len(around[0]) + 99)
