@@ -25,6 +25,7 @@ from lendscope.llm.common import hash_words, in_slices, read_table, with_columns
 BITS = 20
 BEGINNINGS = (4, 5, 6)
 FOLDS = 3
+DOUBT = 1.5  # standard deviations from chance beyond which a word tells
 SAMPLE = 5_000  # most labelled documents used for training, half of them toxic if there are enough
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 BLANKED = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
@@ -66,18 +67,24 @@ def odds(positive: float, negative: float) -> float:
 def fit(features: list[np.ndarray], dense: np.ndarray, label: np.ndarray) -> LinearModel:
     """Fit in two passes: the first finds the telling words, the second weighs only these.
 
-    The first pass has a penalty on absolute weights under which ordinary words stay at zero.
+    The first pass has a penalty on absolute weights under which ordinary words stay at zero. Each word's
+    penalty is ``DOUBT`` times what chance would pull it to either class, given how frequent it is, so it falls with
+    the number of texts, and a rare word counts once enough texts show that it tells.
     Without the second, telling words would keep the small weights that the penalty leaves them,
     and the many ordinary words of a long text could outvote them.
     """
     sizes = np.fromiter(map(len, features), np.int64, len(features))
     used, column = np.unique(np.concatenate(features), return_inverse=True)
     owner = np.repeat(np.arange(len(features)), sizes)
-    balance = np.where(label == 1, 0.5 / max(label.sum(), 1), 0.5 / max((1 - label).sum(), 1))
+    positive, negative = max(label.sum(), 1), max((1 - label).sum(), 1)
+    balance = np.where(label == 1, 0.5 / positive, 0.5 / negative)
+    share = np.bincount(column, balance[owner], len(used))
+    doubt = DOUBT / 4 * np.sqrt((share * (1 - share)).clip(0) * (1 / positive + 1 / negative))
     # Words about as frequent in both classes would get no weight; leaving them out saves most of the work.
     pull = np.abs(np.bincount(column, (balance * (0.5 - label))[owner], len(used)))
-    column, owner, used = _only(pull > 4e-3, column, owner, used)
-    for penalty, steps in ((4e-3, 60), (1e-5, 200)):
+    telling = pull > doubt
+    column, owner, used = _only(telling, column, owner, used)
+    for penalty, steps in ((doubt[telling], 60), (1e-5, 200)):
         weights = _descend(column, owner, len(used), dense, label, balance, penalty, steps)
         words = np.zeros(1 << BITS, np.float32)
         words[used] = weights[:len(used)]
@@ -96,6 +103,7 @@ def _descend(column, owner, words, dense, label, balance, penalty, steps) -> np.
     """Weights of words, dense columns and bias after proximal gradient steps with momentum."""
     weights = ahead = np.zeros(words + dense.shape[1] + 1)
     rate, pace = 2.0, 1.0
+    penalty = np.r_[np.broadcast_to(penalty, words), np.full(dense.shape[1], 1e-5)]
     for _ in range(steps):
         score = np.bincount(owner, ahead[column], len(label)) + dense @ ahead[words:-1] + ahead[-1]
         error = balance * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - label)
@@ -131,32 +139,40 @@ def chain_probabilities(chain: list[LinearModel], features: list[np.ndarray]) ->
     return out
 
 
-def train_chain(labelled: DataFrame, categories: list[str], text_column: str = "text") -> list[LinearModel] | None:
-    """Learn the categories (0/1 columns) in the given order; None without labelled texts.
+def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_column: str = "doc_id",
+                text_column: str = "text") -> list[LinearModel] | None:
+    """Learn the categories (0/1 columns of ``labels``) in the given order; None without labelled texts.
 
     Training takes a random sample of at most about ``SAMPLE`` documents, half of which belong to
-    the last category as far as there are enough. Rows with a missing text or label are left out.
+    the last category as far as there are enough. The sample is drawn from the labels, so only its
+    documents' texts are read. An id labelled more than once has a category if any row says so. Rows without an id,
+    a label or a text are left out.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), *[F.col(c).cast("int").alias(f"label{i}") for i, c in enumerate(categories)]).dropna()
-    last = F.col(f"label{len(categories) - 1}")
-    counts = {r[0]: r[1] for r in rows.groupBy(last).count().collect()}
+    names = [f"label{i}" for i in range(len(categories))]
+    given = labels.select(F.col(id_column).alias("id"), *[F.col(c).cast("int").alias(n) for c, n in zip(categories, names)]).dropna()
+    last = F.col(names[-1])
+    counts = {r[0]: r[1] for r in given.groupBy(last).count().collect()}
     if not counts:
         return None
     share = F.when(last == 1, min(1.0, SAMPLE / 2 / counts.get(1, 1))).otherwise(min(1.0, SAMPLE / 2 / counts.get(0, 1)))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = given.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * SAMPLE)
+    drawn = drawn.groupBy("id").agg(*[F.max(n).alias(n) for n in names])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in in_slices(batches, "text"):
             yield pd.DataFrame({"words": [word_features(t).astype(np.int32).tobytes() for t in part["text"]],
-                                "labels": part.drop(columns="text").to_numpy(np.uint8).tolist()})
+                                "labels": part[names].to_numpy(np.uint8).tolist()})
 
-    sample = sorted(map(tuple, drawn.mapInPandas(read, "words binary, labels array<int>").limit(2 * SAMPLE).collect()))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").isNotNull())
+    # At most 2 * SAMPLE rows of ids and labels are broadcast; texts stay where they are read.
+    read_texts = texts.join(F.broadcast(drawn), "id").mapInPandas(read, "words binary, labels array<int>")
+    sample = sorted(map(tuple, read_texts.limit(2 * SAMPLE).collect()))
     if not sample:
         return None
-    labels = np.array([y for _, y in sample], float)
-    chain = fit_chain([np.frombuffer(w, np.int32).astype(np.int64) for w, _ in sample], labels)
-    drawn_last = labels[:, -1].sum()
-    chain[-1].bias += odds(counts.get(1, 0), counts.get(0, 0)) - odds(drawn_last, len(labels) - drawn_last)
+    categorised = np.array([y for _, y in sample], float)
+    chain = fit_chain([np.frombuffer(w, np.int32).astype(np.int64) for w, _ in sample], categorised)
+    drawn_last = categorised[:, -1].sum()
+    chain[-1].bias += odds(counts.get(1, 0), counts.get(0, 0)) - odds(drawn_last, len(categorised) - drawn_last)
     return chain
 
 
@@ -186,6 +202,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, source_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     categories = ["low_quality", "toxic"]
-    chain = train_chain(docs.join(labels, "doc_id"), categories)
+    chain = train_chain(docs, labels, categories)
     return score_toxicity(docs, chain, categories).select(
         "doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
