@@ -36,7 +36,7 @@ file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
 available under the terms of the Eclipse Public License 2.0
 which is available at https://www.eclipse.org/legal/epl-2.0/
 
-SPDX-License-Identifier: EPL-2.0"""),
+"""),
     ("Unlicense", """This is free and unencumbered software released into the public domain.
 
 Anyone is free to copy, modify, publish, use, compile, sell, or
@@ -92,3 +92,27 @@ def test_odd_rows(spark):
     rows = [(r["doc_id"], len(r["licences"]), len(r["unmatched"])) for r in scan_licences(docs).collect()]
     assert sorted(rows) == sorted([(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0), (5, 1, 0), (6, 0, 0)] * 2)
     assert scan_licences(frame(spark, [])).count() == 0
+
+
+def test_tags_and_one_line_notices(spark):
+    cases = [
+        ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause)\nimport os", ["GPL-2.0-or-later", "BSD-3-Clause"]),
+        ("/* SPDX-License-Identifier: Apache-2.0 OR MIT OR ISC */", ["Apache-2.0", "MIT", "ISC"]),
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+        ("Text first.\nThis work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
+        ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+        ("Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)", ["BSL-1.0"]),
+        ("Released under MIT.", ["MIT"]),
+        ("The book is available under the counter.", []),
+    ]
+    rows = scan_licences(frame(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    assert [[x["licence"] for x in r["licences"]] for r in rows] == [expected for _, expected in cases]
+
+
+def test_long_runs_of_signs_and_texts_without_latin_letters(spark):
+    notice = "\n\nLicensed under the MIT License.\n\n"
+    texts = ["-" * 1_000_000 + notice, notice + "\u6587\u5b57\u3002" * 300_000, notice + "* " * 500_000, notice + "\n" * 1_000_000 + "x",
+             "https:" * 200_000 + notice]
+    rows = scan_licences(frame(spark, texts)).collect()
+    assert [[x["licence"] for x in r["licences"]] for r in rows] == [["MIT"]] * len(texts)
