@@ -176,6 +176,26 @@ def exact_lower_median(df: DataFrame, value: str, by: Sequence[str] = (), k: int
          .alias("upper_median"))
 
 
+def median_of_counts(counts: DataFrame, by: str, value: str = "value", count: str = "n") -> DataFrame:
+    """Exact lower median per group of values that are given with how often they occur.
+
+    Values are summed in ordered parts that are narrow for small values and wide for large ones, at most some
+    150,000 in all, so only the part that holds the middle is put in order. NaN ranks above every number.
+    """
+    v = F.col(value)
+    size = F.least(F.floor(F.ln(1 + F.abs(v)) * 100), F.lit(100_000))
+    part = F.when(F.isnan(v), F.lit(200_000)).when(F.abs(v) == float("inf"), F.signum(v) * 150_000).otherwise(F.signum(v) * size)
+    placed = counts.select(by, v.alias("v"), F.col(count).alias("n"), part.cast("int").alias("part"))
+    so_far = Window.partitionBy(by).orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = placed.groupBy(by, "part").agg(F.sum("n").alias("size")).withColumns(
+        {"upto": F.sum("size").over(so_far), "middle": F.ceil(F.sum("size").over(Window.partitionBy(by)) / 2)})
+    middle = parts.filter((F.col("upto") >= F.col("middle")) & (F.col("upto") - F.col("size") < F.col("middle"))).select(
+        by, "part", (F.col("middle") - F.col("upto") + F.col("size")).alias("rank"))
+    reached = F.sum("n").over(Window.partitionBy(by).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (placed.join(F.broadcast(middle), [by, "part"]).withColumn("reached", reached)
+            .filter(F.col("reached") >= F.col("rank")).groupBy(by).agg(F.min("v").alias("median")))
+
+
 def agg_counts(df: DataFrame, key: Sequence[str] | str, predicates: dict[str, Column] | None = None) -> DataFrame:
     """Total rows, distinct keys (a NULL key counts as one value) and named filtered counts."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -75,15 +75,18 @@ def clean_applicant_profiles(bronze: DataFrame, options: CleaningOptions = Clean
     return stamp_metadata(df, options.now)
 
 
-def clean_credit_applications(bronze: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
-    """Rename the id, dedup, type, null negative rates, impute medians, drop NULL ids, standardise, flag."""
-    df = rename_key(bronze, {"application_id": "applicant_id"})
-    df = dedup_by_key(df, ["applicant_id"], _latest_first(df, "applicant_id"))
+APPLICATION_MEASURES = ["rate_of_interest", "interest_rate_spread", "upfront_charges", "loan_amount", "term"]
+
+
+def typed_applications(df: DataFrame) -> DataFrame:
+    """Applications with typed columns; unreadable values and negative rates and charges become NULL."""
     df = cast_safe(df, {"loan_amount": "double", "rate_of_interest": "double", "interest_rate_spread": "double",
                         "upfront_charges": "double", "term": "int", "application_status": "int", "year": "int"})
-    df = null_negative(df, ["rate_of_interest", "interest_rate_spread", "upfront_charges"])
-    df = impute_median(df, ["rate_of_interest", "interest_rate_spread", "upfront_charges", "loan_amount", "term"],
-                       options.sketch_k, options.mark_imputed)
+    return null_negative(df, ["rate_of_interest", "interest_rate_spread", "upfront_charges"])
+
+
+def standardised_applications(df: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Typed applications with their medians filled in: drop the NULL id, standardise and flag."""
     df = filter_required_key(df, ["applicant_id"])
     df = fill_constant(df, {"year": 2019, "application_status": 0})
     df = normalize_columns(df, ["loan_type", "loan_purpose", "submission_of_application", "region",
@@ -95,7 +98,15 @@ def clean_credit_applications(bronze: DataFrame, options: CleaningOptions = Clea
         (F.col("rate_of_interest") <= 0, "INVALID_RATE", "Interest rate invalid"),
         (F.col("loan_amount") <= 0, "INVALID_LOAN", "Loan amount invalid"),
     ])
-    return stamp_metadata(df, options.now)
+    return stamp_metadata(df, now)
+
+
+def clean_credit_applications(bronze: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
+    """Rename the id, dedup, type, null negative rates, impute medians, drop NULL ids, standardise, flag."""
+    df = rename_key(bronze, {"application_id": "applicant_id"})
+    df = typed_applications(dedup_by_key(df, ["applicant_id"], _latest_first(df, "applicant_id")))
+    df = impute_median(df, APPLICATION_MEASURES, options.sketch_k, options.mark_imputed)
+    return standardised_applications(df, options.now)
 
 
 HISTORY_TEXT = ("credit_worthiness", "open_credit", "credit_type", "co_applicant_credit_type",
