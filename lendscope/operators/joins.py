@@ -93,7 +93,7 @@ def _merged_as_of(left: DataFrame, right: DataFrame, key: str, left_time: str, r
     checkpoint_root(left.sparkSession)
     given, found = F.struct(*left.columns), F.struct(*columns)
     both = (left.select(F.col(key).alias("k"), F.col(left_time).alias("t"), F.lit(1).alias("side"), given.alias("given"))
-            .withColumns({"found": F.lit(None).cast(right.select(found.alias("f")).schema["f"].dataType), "spread": F.xxhash64("given", F.rand(1))})
+            .withColumns({"found": F.lit(None).cast(right.select(found.alias("f")).schema["f"].dataType), "spread": F.xxhash64("given")})
             .unionByName(right.select(F.col(key).alias("k"), F.col(right_time).alias("t"), F.lit(0).alias("side"),
                                       F.lit(None).cast(left.select(given.alias("g")).schema["g"].dataType).alias("given"),
                                       found.alias("found"), F.lit(0).cast("long").alias("spread"))))

@@ -8,8 +8,8 @@ independently of the Spark code.  Queries that carry a run time, estimate
 
 from __future__ import annotations
 
-from lendscope.plans import applications, audits, checks, insights, portfolio, reconciliation, reports, silver, star
-from lendscope.streaming import monitors, ratings
+from lendscope.plans import applications, audits, checks, insights, portfolio, reconciliation, reports, silver, star, timelines
+from lendscope.streaming import current_applications, monitors, ratings
 
 _SILVER = f"WITH {silver.SILVER_TABLES_SQL}"
 _STAR = f"WITH {silver.SILVER_TABLES_SQL}, {star.STAR_SQL_CTES}"
@@ -33,6 +33,9 @@ def reference_sql() -> dict[str, str]:
         "application_version_diffs": applications.APPLICATION_VERSION_DIFFS_SQL,
         "default_vintage_curve": applications.DEFAULT_VINTAGE_CURVE_SQL,
         "application_anomalies": applications.APPLICATION_ANOMALIES_SQL,
+        "application_history_periods": timelines.APPLICATION_HISTORY_PERIODS_SQL,
+        "application_indicators_as_of": f"{_STAR} {timelines.APPLICATION_INDICATORS_AS_OF_SELECT}",
+        "time_to_default_curves": f"{_SILVER}{timelines.TIME_TO_DEFAULT_CURVES_SELECT}",
         "population_stability_by_year": f"{_STAR}{portfolio.POPULATION_STABILITY_BY_YEAR_SELECT}",
         "collateral_revaluation": f"{_STAR}{portfolio.COLLATERAL_REVALUATION_SELECT}",
         "row_reconciliation": f"{_STAR}{reconciliation.ROW_RECONCILIATION_SELECT}",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.plans import bronze, gold, insights, silver, star
+from lendscope.plans import bronze, gold, insights, silver, star, timelines
 from lendscope.plans.bronze import BRONZE_COMMENTS
 from lendscope.plans.gold import GOLD_COMMENT
 from lendscope.operators.quality import dq_expectations
@@ -152,3 +152,9 @@ def flagged_rows_quarantine(spark: SparkSession, source_dir: str, target: str |
     """Write and return the quarantine of flagged silver rows."""
     return publish(spark, "quarantine", insights.flagged_rows_quarantine(spark, source_dir), QUARANTINE_COMMENT,
                    target)
+
+
+def application_history_periods(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write and return the history of each application, which ``timelines.state_at`` reads as of any day."""
+    return publish(spark, "application_history", timelines.application_history_periods(spark, source_dir),
+                   timelines.HISTORY_COMMENT, target)
