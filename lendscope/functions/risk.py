@@ -125,10 +125,10 @@ def previous_default_flag(predicate: Column) -> Column:
 
 
 def surrogate_key(dimension: str, *natural_key: ColumnOrName) -> Column:
-    """Stable string key: md5 of the dimension name and the natural key.
+    """Stable string key: md5 of the dimension name and the natural key; NULL if any part of that is missing.
 
     A pure function of the natural key, so a fact row can compute the key of
     its dimension row without joining to the dimension.
     """
-    parts = [F.coalesce(_col(k).cast("string"), F.lit("\u0000")) for k in natural_key]
-    return F.md5(F.concat_ws("|", F.lit(dimension), *parts))
+    parts = [x for k in natural_key for x in (F.lit("|"), _col(k).cast("string"))]
+    return F.md5(F.concat(F.lit(dimension), *parts))

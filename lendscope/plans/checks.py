@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from lendscope.operators.joins import join_orphans_anti
 from lendscope.operators.quality import (ACCEPTED_FLAGS, check_table, fail_accepted_values, fail_non_empty,
                                          fail_not_null, fail_unique_key, missing_columns)
-from lendscope.plans.silver import CleaningOptions, Silver, build_silver
+from lendscope.plans.silver import CleaningOptions, Silver, build_silver, written_once
 from lendscope.plans.star import Star, star_from
 from lendscope.schemas import RAW_SCHEMAS, RAW_TABLES
 from lendscope.sources.parquet import check_sources, scan_parquet, table_path
@@ -92,8 +92,8 @@ def gold_checks(star: Star) -> DataFrame:
 
 
 def gold_contract_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold layer contract checks on the dimensions and fact."""
-    return gold_checks(star_from(build_silver(spark, source_dir, CleaningOptions())))
+    """Gold layer contract checks on the dimensions and fact; each raw table is cleaned once."""
+    return gold_checks(star_from(written_once(spark, build_silver(spark, source_dir, CleaningOptions()))))
 
 
 def _check_sql(table: str, check: str, failed: str, source: str) -> str:

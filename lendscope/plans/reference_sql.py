@@ -8,7 +8,7 @@ independently of the Spark code.  Queries that carry a run time, estimate
 
 from __future__ import annotations
 
-from lendscope.plans import applications, audits, checks, insights, portfolio, reconciliation, reports, silver, star, timelines
+from lendscope.plans import applications, audits, checks, insights, portfolio, publishing, reconciliation, reports, silver, star, timelines
 from lendscope.streaming import current_applications, monitors, ratings
 
 _SILVER = f"WITH {silver.SILVER_TABLES_SQL}"
@@ -38,6 +38,7 @@ def reference_sql() -> dict[str, str]:
         "time_to_default_curves": f"{_SILVER}{timelines.TIME_TO_DEFAULT_CURVES_SELECT}",
         "population_stability_by_year": f"{_STAR}{portfolio.POPULATION_STABILITY_BY_YEAR_SELECT}",
         "collateral_revaluation": f"{_STAR}{portfolio.COLLATERAL_REVALUATION_SELECT}",
+        "stored_report_refresh": f"{_STAR} {publishing.stored_report_refresh_select()}",
         "row_reconciliation": f"{_STAR}{reconciliation.ROW_RECONCILIATION_SELECT}",
         "streaming_risk_ratings": f"{_SILVER} {ratings.STREAMING_RISK_RATINGS_SELECT}",
         "late_arrivals": audits.LATE_ARRIVALS_SQL,

@@ -25,6 +25,7 @@ from lendscope.operators.quality import dq_flag
 from lendscope.operators.stats import DEFAULT_SKETCH_K, impute_median
 from lendscope.plans.bronze import bronze_table
 from lendscope.plans.sql_text import dec, integer_part, norm, order_list
+from lendscope.session import scratch_dir
 from lendscope.sources.parquet import scan_table
 
 SILVER_COMMENTS = {
@@ -214,6 +215,9 @@ class Silver:
     def indicators(self) -> DataFrame:
         return self._table("economic_indicators")
 
+    def as_table(self, table: str) -> DataFrame:
+        return self._table(table)
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {f"silver_{t}": self._table(t) for t in CLEANERS}
 
@@ -233,6 +237,16 @@ def stored_silver(spark: SparkSession, database: str | None = None) -> Silver:
     return Silver(lambda t: scan_table(spark, f"silver_{t}", database))
 
 
+def written_once(spark: SparkSession, silver: Silver) -> Silver:
+    """The same tables, each cleaned once when it is first used and read from its written copy from then on."""
+    def written(table: str) -> DataFrame:
+        path = scratch_dir(spark, f"silver_{table}")
+        silver.as_table(table).write.parquet(path)
+        return spark.read.parquet(path)
+
+    return Silver(written)
+
+
 def silver_applicant_profiles(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Cleaned applicant profiles."""
     return clean_applicant_profiles(bronze_table(spark, source_dir, "applicant_profiles", now), CleaningOptions(now))

@@ -20,6 +20,7 @@ from lendscope.functions.risk import (FACT_RISK_LABELS, SILVER_RISK_LABELS, loan
 from lendscope.operators.cleaning import dedup_by_key
 from lendscope.operators.joins import broadcast_if_small
 from lendscope.plans.silver import CleaningOptions, Silver, build_silver
+from lendscope.sources.parquet import scan_table
 
 DIMENSION_COMMENTS = {
     "dim_applicant": "Applicant dimension: demographics per known applicant",
@@ -181,6 +182,26 @@ def star_from(silver: Silver) -> Star:
                 dim_location_from(silver), fact_from(silver))
 
 
+def stored_star(spark: SparkSession, database: str | None = None) -> Star:
+    """The dimensions and fact of an earlier run, by name."""
+    return Star(*[scan_table(spark, name, database) for name in DIMENSION_COMMENTS])
+
+
+def facts_of(star: Star) -> DataFrame:
+    """Fact rows with the dimension attributes that reports group by, joined by the fact's keys."""
+    attributes = [
+        (star.dim_applicant, "applicant_key", ["age", "income", "region"]),
+        (star.dim_loan, "loan_key", ["loan_type", "loan_purpose", "loan_term", "loan_size_category"]),
+        (star.dim_credit, "credit_key", ["credit_score", "credit_score_band"]),
+        (star.dim_property, "property_key", ["property_value"]),
+    ]
+    facts = star.fact_loan_application
+    for dimension, key, columns in attributes:
+        facts = facts.join(dimension.select(key, *columns), key, "left")
+    rates = star.dim_economic.select("economic_key", F.col("avg_interest_rate").alias("market_rate"))
+    return facts.join(broadcast_if_small(rates), "economic_key", "left").select(*FACT_COLUMNS, *REPORT_ATTRIBUTES)
+
+
 def _silver(spark: SparkSession, source_dir: str, now: datetime | None = None) -> Silver:
     return build_silver(spark, source_dir, CleaningOptions(now))
 

@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from lendscope.plans import applications, audits, checks, gold, insights, portfolio, reconciliation, reports, silver, star, timelines
+from lendscope.plans import applications, audits, checks, gold, insights, portfolio, publishing, reconciliation, reports, silver, star, timelines
 from lendscope.plans.reference_sql import reference_sql
 from lendscope.streaming import monitors, ratings
 from tests.support import assert_same, run_sql
 
 MODULES = (silver, star, reports, audits, insights, checks, monitors, applications, portfolio, reconciliation,
-           ratings, timelines)
+           ratings, timelines, publishing)
 FOLDERS = ("sf0.001", "odd")
 
 
