@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.risk import GOLD_BAND_LABELS, credit_score_band, expected_default_probability, risk_category
 from lendscope.operators.joins import broadcast_if_small, join_applicant_left
+from lendscope.operators.subgroups import sql_for_groups, unexpected_groups
 from lendscope.plans.model import score, train
 from lendscope.plans.silver import CleaningOptions, Silver, build_silver
 from lendscope.plans.star import dim_economic_from, fact_with_attributes
@@ -143,7 +144,27 @@ def default_model_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
     return accuracy_by_group(scored.join(silver.profiles.select("applicant_id", *BORROWER_GROUPS), "applicant_id"))
 
 
+GROUP_ATTRIBUTES = ["gender", "age", "region", "loan_type", "loan_purpose", "loan_size_category", "credit_score_band", "risk_category"]
+
+
+def default_groups(silver: Silver, least_loans: int = 100, least_surprise: float = 4.0) -> DataFrame:
+    """Borrower groups whose default rate none of their wider groups explains."""
+    facts = fact_with_attributes(silver).join(silver.profiles.select("applicant_id", "gender"), "applicant_id")
+    found = unexpected_groups(facts, GROUP_ATTRIBUTES, F.col("previous_default_flag") == 1, least_loans, least_surprise)
+    return found.withColumnsRenamed({"row_count": "loan_count", "event_count": "default_count"})
+
+
+def unexpected_default_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Borrower groups, by any combination of attributes, with unusual default rates."""
+    return default_groups(build_silver(spark, source_dir, CleaningOptions()))
+
+
 # Reference SQL over the reference fact and dimensions.
+UNEXPECTED_DEFAULT_GROUPS_SELECT = """, borrowers AS (
+  SELECT f.*, p.gender FROM fact_wide f JOIN silver_applicant_profiles p ON f.applicant_id = p.applicant_id),
+""" + sql_for_groups("borrowers", GROUP_ATTRIBUTES, "previous_default_flag = 1", 100, 4.0).replace(
+    "row_count", "loan_count").replace("event_count", "default_count")
+
 POPULATION_STABILITY_BY_YEAR_SELECT = f""", long AS (
   SELECT year, unnest({MIX_ATTRIBUTES}) AS attribute,
          unnest([{", ".join(f"CAST({a} AS VARCHAR)" for a in MIX_ATTRIBUTES)}]) AS value FROM fact_wide),

@@ -37,6 +37,7 @@ def reference_sql() -> dict[str, str]:
         "application_indicators_as_of": f"{_STAR} {timelines.APPLICATION_INDICATORS_AS_OF_SELECT}",
         "time_to_default_curves": f"{_SILVER}{timelines.TIME_TO_DEFAULT_CURVES_SELECT}",
         "population_stability_by_year": f"{_STAR}{portfolio.POPULATION_STABILITY_BY_YEAR_SELECT}",
+        "unexpected_default_groups": f"{_STAR}{portfolio.UNEXPECTED_DEFAULT_GROUPS_SELECT}",
         "collateral_revaluation": f"{_STAR}{portfolio.COLLATERAL_REVALUATION_SELECT}",
         "stored_report_refresh": f"{_STAR} {publishing.stored_report_refresh_select()}",
         "row_reconciliation": f"{_STAR}{reconciliation.ROW_RECONCILIATION_SELECT}",
