@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.text import normalize, parse_decimal
 from lendscope.operators.cleaning import dedup_by_key, dedup_rows
+from lendscope.operators.dependencies import find_dependencies
 from lendscope.operators.joins import broadcast_if_small, join_orphans_anti
 from lendscope.operators.stats import agg_median, exact_lower_median, quantile_sketches, sketch_quantile
 from lendscope.plans.silver import SILVER_TABLES_SQL, _latest_first
@@ -205,6 +206,13 @@ RANGE_RULES = [
 ]
 
 
+def discovered_table_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which sets of up to two columns determine another one in each raw table, with at most 1 % of the rows against it."""
+    rules = [(table, ",".join(determinants), dependent, broken) for table in RAW_TABLES
+             for determinants, dependent, broken in find_dependencies(read_raw(spark, source_dir, table))]
+    return spark.createDataFrame(rules, "table_name string, determinants string, dependent string, violations long")
+
+
 def range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw values outside enforced ranges per table and column; one scan per table."""
     parts = []

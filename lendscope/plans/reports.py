@@ -101,6 +101,31 @@ def regional_risk(facts: DataFrame) -> DataFrame:
     return rank_descending(per, "high_share", "risk_rank", domain=(0.0, 1.0))
 
 
+def fair_regional_ranks(facts: DataFrame) -> DataFrame:
+    """Regions ranked by high-risk share, with the shares of small regions drawn towards the overall one.
+
+    A region with few loans easily has an extreme share by chance. ``fair_share`` adds to each region some loans with the
+    overall share. Their number, the same for all regions, comes from how much regions differ beyond chance: the less
+    they do, the more is added, and if they do not at all, each region has the overall share.
+    """
+    per = facts.groupBy("region").agg(F.count(F.lit(1)).alias("loan_count"),
+                                      F.count_if(F.col("risk_category") == FACT_RISK_LABELS[0]).alias("high_count"))
+    checkpoint_root(per.sparkSession)
+    per = per.checkpoint()  # read three times: one row per region
+    n, overall = F.col("loan_count"), F.col("overall")
+    totals = per.agg((F.sum("high_count") / F.sum("loan_count")).alias("overall"), F.sum("loan_count").alias("loans"),
+                     F.sum(n.cast("double") * n).alias("squares"), (F.count(F.lit(1)) - 1).alias("others"))
+    spread = per.crossJoin(F.broadcast(totals)).agg(F.sum(n * (F.col("high_count") / n - overall) ** 2).alias("spread"))
+    chance = overall * (1 - overall)
+    # Variance of the regions' true shares: what their shares spread beyond the spread of equal regions.
+    between = F.try_divide(F.col("spread") - F.col("others") * chance, F.col("loans") - F.col("squares") / F.col("loans") - F.col("others"))
+    prior = totals.crossJoin(spread).select("overall", F.when((between > 0) & (chance > 0), F.greatest(chance / between - 1, F.lit(0.0))).alias("added"))
+    fair = F.when(F.col("added").isNull(), overall).otherwise((F.col("high_count") + F.col("added") * overall) / (n + F.col("added")))
+    shares = per.crossJoin(F.broadcast(prior)).select(
+        "region", "loan_count", "high_count", (F.col("high_count") / n).alias("high_share"), fair.alias("fair_share"))
+    return rank_descending(shares, "fair_share", "fair_rank", domain=(0.0, 1.0))
+
+
 def high_risk_borrowers(facts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The k high-risk rows with the greatest risk score, ties by ascending applicant id.
 
@@ -201,6 +226,11 @@ def report_regional_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return regional_risk(_facts(spark, source_dir))
 
 
+def report_fair_regional_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions by risk, with small regions judged fairly."""
+    return fair_regional_ranks(_facts(spark, source_dir))
+
+
 def report_high_risk_borrowers(spark: SparkSession, source_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """Top k high-risk borrowers."""
     return high_risk_borrowers(_facts(spark, source_dir), k)

@@ -67,3 +67,15 @@ def test_a_dimension_cleans_only_the_tables_it_uses(spark, testdata, monkeypatch
                                              for t, clean in silver.CLEANERS.items()})
     star.dim_applicant_from(build_silver(spark, f"{testdata}/sf0.001", CleaningOptions()))
     assert cleaned == ["applicant_profiles"]
+
+
+def test_small_regions_are_ranked_fairly(spark):
+    # One loan in Tiny is high-risk. Large regions differ for real: 300 of 1,000 and 100 of 1,000.
+    groups = [("Tiny", 1, 1), ("North", 1000, 300), ("South", 1000, 100), ("East", 1000, 200)]
+    loans = [(region, "High" if i < high else "Low") for region, count, high in groups for i in range(count)]
+    got = {r["region"]: r for r in reports.fair_regional_ranks(spark.createDataFrame(loans, "region string, risk_category string")).collect()}
+    assert [got[r]["fair_rank"] for r in ("North", "Tiny", "East", "South")] == [1, 2, 3, 4]
+    assert abs(got["North"]["fair_share"] - 0.3) < 0.01 and got["Tiny"]["high_share"] == 1.0 and got["Tiny"]["fair_share"] < 0.3
+    alike = [(r, "High" if i % 5 == 0 else "Low") for r in "ab" for i in range(10)]
+    same = reports.fair_regional_ranks(spark.createDataFrame(alike, "region string, risk_category string")).collect()
+    assert {(r["fair_share"], r["fair_rank"]) for r in same} == {(0.2, 1)}
