@@ -21,7 +21,7 @@ from lendscope.llm.common import read_table, with_columns
 UNITS = 12  # per direction
 WINDOW = 24  # bytes after which a long word starts afresh
 UNKNOWN = "und"  # the answer for texts without letters
-LANGUAGES = 256  # most languages learned, the most frequent ones
+LEAST_DOCUMENTS = 50  # drawn from each language at least, however many languages there are
 SAMPLED_DOCUMENTS, SAMPLED_WORDS = 2_000, 100  # sizes of the training sample: documents, and words of each
 CACHED_WORDS = 300_000  # most words a task remembers
 
@@ -177,23 +177,24 @@ def document_probabilities(texts: list[str], words: _Words) -> np.ndarray:
 def train_network(docs: DataFrame, language: Column, text_column: str = "text") -> ByteNetwork | None:
     """Learn from labelled documents; None if there are none.
 
-    Each language gives about as many documents, ``SAMPLED_DOCUMENTS`` in all, and each of
+    Every language is learned. Each gives about as many documents, ``SAMPLED_DOCUMENTS`` in all or more where that would
+    leave less than ``LEAST_DOCUMENTS`` for each, and each of
     these about ``SAMPLED_WORDS`` words from all over its text.
     """
     labelled = docs.select(language.alias("language"), F.col(text_column).alias("text")).where(
         "language is not null and text is not null")
-    counts = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").limit(LANGUAGES).collect()
+    counts = labelled.groupBy("language").count().collect()  # one row per language
     if not counts:
         return None
     names = sorted(r["language"] for r in counts)
-    wanted = SAMPLED_DOCUMENTS / len(names)
+    wanted = max(SAMPLED_DOCUMENTS / len(names), LEAST_DOCUMENTS)
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["language"], min(1.0, wanted / r["count"]))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("language")] * 1_000_000
     words = F.split(F.trim("text"), r"\s+")
     every = F.greatest(F.lit(1), F.floor(F.size("words") / SAMPLED_WORDS))
     sample = (labelled.where(drawn).select("language", words.alias("words"))
               .select("language", F.filter("words", lambda w, i: i % every == 0).alias("words"))
-              .limit(2 * SAMPLED_DOCUMENTS).collect())
+              .limit(int(2 * wanted * len(names))).collect())
     pairs = sorted((w, names.index(r["language"])) for r in sample for word in r["words"] if word for w in _windows(word))
     network = ByteNetwork(names)
     if pairs:

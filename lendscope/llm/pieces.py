@@ -227,6 +227,8 @@ def read_model(path: str) -> PieceModel:
     control = np.array([reader.is_control(i) or reader.is_unknown(i) for i in ids])
     if not bytes_at.any() or any(SPACE in p.lstrip(SPACE) for p in pieces) or reader.normalize("a  b") != f"{SPACE}a{SPACE * 2}b":
         raise ValueError(f"{path}: needs byte fallback, an identity normaliser and pieces within words")
+    if any(reader.get_score(i) % 1 for i in ids):
+        raise ValueError(f"{path}: is a unigram model; scores of byte-pair models are whole numbers, the order of their merges")
     rank = np.argsort(np.argsort([-reader.get_score(i) for i in ids], kind="stable"), kind="stable").astype(np.int64)
     rank[[len(p) == 1 for p in pieces]] = -1
     return PieceModel(pieces, rank, int(np.argmax(bytes_at)), bytes_at, control)
