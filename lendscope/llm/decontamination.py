@@ -12,6 +12,7 @@ so an item that leaked into very many documents keeps its seeds.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +26,20 @@ SEED_WORDS = 3
 EXPECTED = 1e-4  # a seed may turn up by chance once in this many documents' share of all documents
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 BLOCK_CHARACTERS = 20_000_000  # most text of benchmark items that travels at once
+BLOCK_CELLS = 1_000_000  # most words of matches that are aligned at once
+# Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Han. Each counts as a word.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 LEAST_SCORE = 0.4  # of the score of a full copy
 SURE_SCORE = 13  # enough for items of any length; unrelated texts were seen to reach 6
+CHARACTERS_A_WORD = 2  # a character of an unspaced script says about half as much as a word
 
 
 def item_words(text: str | None) -> list[bytes]:
-    """Words in lower case, without punctuation."""
+    """Words in lower case, without punctuation; single characters of scripts without spaces."""
     if not isinstance(text, str):
         return []
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
     return text.lower().encode("utf-8", "surrogatepass").translate(None, PUNCTUATION).split()
 
 
@@ -40,19 +47,20 @@ def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Smith-Waterman scores of pairs (one per row), and the window position where each best alignment ends.
 
     Rows hold word numbers, padded with -1 in items and -2 in windows. A matching word adds 1;
-    a replaced, missing or added one takes 1 away.
+    a replaced, missing or added one takes 1 away. Windows are wider than items, by the width of a
+    diagonal band: word n of an item is compared with that many window words from the n-th on.
     """
-    width = windows.shape[1]
-    steps = np.arange(width + 1, dtype=np.int32)
-    row = np.zeros((len(items), width + 1), np.int32)
+    band = windows.shape[1] - items.shape[1] + 1
+    steps = np.arange(band, dtype=np.int32)
+    row = np.zeros((len(items), band), np.int32)
     best, end = np.zeros(len(items), np.int32), np.zeros(len(items), np.int64)
-    for word in items.T:
-        new = np.maximum(row - 1, 0)
-        np.maximum(new[:, 1:], row[:, :-1] + np.where(windows == word[:, None], 1, -1), out=new[:, 1:])
+    for n, word in enumerate(items.T):
+        new = np.maximum(row + np.where(windows[:, n:n + band] == word[:, None], 1, -1), 0)
+        np.maximum(new[:, :-1], row[:, 1:] - 1, out=new[:, :-1])  # words missing in the document
         row = np.maximum.accumulate(new + steps, 1) - steps  # words added in the document
         top = row.argmax(1)
         score = row[np.arange(len(row)), top]
-        end = np.where(score > best, top - 1, end)
+        end = np.where(score > best, top + n, end)
         best = np.maximum(best, score)
     return best, end
 
@@ -65,6 +73,8 @@ class _Items:
         self.number = {w: n for n, w in enumerate(sorted({w for _, words in rows for w in words}))}
         self.words = [np.array([self.number[w] for w in words], np.int64) for _, words in rows]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
+        single = [sum(UNSPACED.fullmatch(w.decode("utf-8", "surrogatepass")) is not None for w in words) for _, words in rows]
+        self.unspaced = 2 * np.array(single, np.int64) > self.sizes
 
     def numbers(self, text: str | None) -> np.ndarray:
         """Word numbers of a document; -2 for words that no item has."""
@@ -95,6 +105,27 @@ class _Items:
         order = np.argsort(np.concatenate(seed), kind="stable")
         self.seed, self.item, self.offset = (np.concatenate(x)[order] for x in (seed, item, offset))
 
+    def _align_block(self, docs: list[np.ndarray], places: np.ndarray, least: float, sure: float, found: dict) -> None:
+        """Align items with the places of documents where they may start, and note the best match of each pair."""
+        drift, size, doc, item, place = places.T
+        begin = place * drift - drift // 2
+        items = np.full((len(item), size.max()), -1)
+        windows = np.full((len(item), size.max() + 2 * drift[0] - 1), -2)
+        for row, (d, i, b) in enumerate(zip(doc, item, begin)):
+            items[row, :len(self.words[i])] = self.words[i]
+            text = docs[d][max(b, 0):b + windows.shape[1]]
+            windows[row, max(-b, 0):max(-b, 0) + len(text)] = text
+        score, end = align(items, windows)
+        unit = np.where(self.unspaced[item], CHARACTERS_A_WORD, 1)
+        good = np.flatnonzero(score >= np.minimum(least * unit * size, sure * unit))
+        # Aligned backwards from its end, a match ends where it starts.
+        back = np.where(np.arange(windows.shape[1]) <= end[good, None], windows[good], -2)[:, ::-1]
+        first = begin[good] + windows.shape[1] - 1 - align(items[good, ::-1], back)[1]
+        for row, start in zip(good.tolist(), first.tolist()):
+            pair, share = (int(doc[row]), int(item[row])), score[row] / size[row]
+            if share > found.get(pair, (0,))[0]:
+                found[pair] = (float(share), start, int(begin[row] + end[row]))
+
     def leaks(self, docs: list[np.ndarray], least: float, sure: float) -> list[tuple[int, int, float, int, int]]:
         """(document, item, share of a full score, first and last word) for each item that a document holds."""
         gap = np.array([-2])
@@ -110,27 +141,16 @@ class _Items:
         begins = np.r_[0, ends[:-1] + 1]
         item, start = self.item[entry], at - begins[doc] - self.offset[entry]
         # Seeds of one copy agree on where it starts, give or take added and missing words.
-        places = np.unique(np.stack([doc, item, start // self.sizes[item]], 1), axis=0)
+        drift = np.clip(1 << np.ceil(np.log2(self.sizes)).astype(np.int64), 16, 128)
+        places = np.unique(np.stack([drift[item], self.sizes[item], doc, item, start // drift[item]], 1), axis=0)
         found: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for block in range(0, len(places), 1024):
-            doc, item, place = places[block:block + 1024].T
-            size = self.sizes[item]
-            begin = np.maximum(place * size - size // 2, 0)
-            items, windows = np.full((len(item), size.max()), -1), np.full((len(item), 3 * size.max()), -2)
-            for row, (d, i, b) in enumerate(zip(doc, item, begin)):
-                items[row, :len(self.words[i])] = self.words[i]
-                text = docs[d][b:b + 3 * len(self.words[i])]
-                windows[row, :len(text)] = text
-            score, end = align(items, windows)
-            good = np.flatnonzero(score >= np.minimum(least * size, sure))
-            back = np.full((len(good), windows.shape[1]), -2)  # aligned backwards from its end, a match ends where it starts
-            for n, row in enumerate(good):
-                back[n, :end[row] + 1] = windows[row, end[row]::-1]
-            start = begin[good] + end[good] - align(items[good, ::-1], back)[1]
-            for row, first in zip(good.tolist(), start.tolist()):
-                pair, share = (int(doc[row]), int(item[row])), score[row] / size[row]
-                if share > found.get(pair, (0,))[0]:
-                    found[pair] = (float(share), first, int(begin[row] + end[row]))
+        while len(places):
+            # Matches come sorted by length; a block holds fewer of the long ones.
+            width = places[:BLOCK_CELLS, 1] + 2 * places[0, 0]
+            fits = (places[:BLOCK_CELLS, 0] == places[0, 0]) & (width * np.arange(1, len(width) + 1) <= BLOCK_CELLS)
+            rows = max(1, int(fits.argmin()) if not fits.all() else len(fits))
+            self._align_block(docs, places[:rows], least, sure, found)
+            places = places[rows:]
         return [(d, int(self.ids[i]), *rest) for (d, i), rest in found.items()]
 
 
@@ -140,7 +160,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """One row per document and benchmark item that it contains, whole or in part.
 
     A match scores ``least_score`` of a full copy, or has ``sure_score`` more words in common with the
-    item than differ, so that a passage of a long item counts too.
+    item than differ, so that a passage of a long item counts too. In scripts without spaces each
+    character counts as a word, and twice these scores are needed. Alignments follow their seeds and may
+    drift by 8 to 64 words, depending on the item's length, so long items need no more memory than short ones.
 
     Returns the document's id, the item's id, ``score`` (1 for a full copy), and about where
     it lies: ``first_word`` and ``last_word`` count the document's words from 0. Items of fewer

@@ -21,7 +21,8 @@ def test_alignment_equals_textbook():
     rng = np.random.default_rng(0)
     items, windows = rng.integers(0, 4, (60, 9)), rng.integers(0, 4, (60, 20))
     items[:20, 6:], windows[10:30, 12:] = -1, -2
-    assert align(items, windows)[0].tolist() == [one_alignment(a, b) for a, b in zip(items, windows)]
+    padded = np.pad(windows, ((0, 0), (8, 8)), constant_values=-2)  # so that the band holds every diagonal
+    assert align(items, padded)[0].tolist() == [one_alignment(a, b) for a, b in zip(items, windows)]
 
 
 def test_copies_edits_and_clean_documents(spark, monkeypatch):
@@ -67,3 +68,40 @@ def test_parts_and_paraphrases_of_long_items(spark):
     found = {r["doc_id"]: r for r in find_leaks(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()}
     assert set(found) == {1, 2}
     assert (found[1]["first_word"], found[1]["last_word"]) == (len(around[0]), len(around[0]) + 99)
+
+
+def test_scripts_without_spaces(spark):
+    rng = random.Random(3)
+    signs = [chr(0x4E00 + n) for n in range(800)]
+    def made_up(n):
+        return "".join(rng.choices(signs, k=n))
+    item = made_up(24)
+    texts = [made_up(50) + item + made_up(30), made_up(50) + item[:10] + "\u4e00" + item[11:] + made_up(9), made_up(40) + item[:5] + made_up(40),
+             *[made_up(200) for _ in range(30)]]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r["doc_id"] for r in find_leaks(frame(spark, texts), benchmark).collect()} == {1, 2}
+
+
+def test_a_very_long_item_beside_short_ones(spark):
+    rng = random.Random(4)
+    long, short = prose(rng, 20_000), [prose(rng, 12) for _ in range(50)]
+    benchmark = spark.createDataFrame(list(enumerate([long, *short])), "item_id long, text string")
+    texts = [prose(rng, 30) + " " + s for s in short] + [long, prose(rng, 10) + " " + " ".join(long.split()[9000:9100])]
+    found = {(r["doc_id"], r["item_id"]): r for r in find_leaks(frame(spark, texts), benchmark).collect()}
+    assert set(found) == {(n + 1, n + 1) for n in range(50)} | {(51, 0), (52, 0)}
+    assert found[51, 0]["score"] == 1 and (found[52, 0]["first_word"], found[52, 0]["last_word"]) == (10, 109)
+
+
+def test_equals_aligning_everything(spark):
+    rng = random.Random(5)
+    items = [prose(rng, rng.randrange(10, 30)) for _ in range(12)]
+    texts = [" ".join([prose(rng, 20), edited(rng, rng.choice(items), rng.choice((0, 0.1, 0.2))), prose(rng, 9)]) if n % 2
+             else prose(rng, 40) for n in range(40)]
+    expected = set()
+    for d, text in enumerate(texts, 1):
+        for i, item in enumerate(items):
+            a, b = decontamination.item_words(item), decontamination.item_words(text)
+            if one_alignment(a, b) >= min(0.4 * len(a), 13):
+                expected.add((d, i))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(frame(spark, texts), benchmark).collect()} == expected
