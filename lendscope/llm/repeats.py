@@ -1,15 +1,14 @@
 """Remove long byte strings that occur more than once anywhere in a collection.
 
-A suffix array would bring equal strings together by sorting every suffix. Here suffixes
-are only ordered as deep as the threshold length, most significant digit first, and a
-suffix leaves the sort as soon as nothing else shares its digits; groups still together at
-the threshold are exactly the repeated strings.
-
-The first digit is taken at anchors: positions chosen by content, about one in 120 bytes,
-of which every string of the threshold length has one. Strings can only be equal if their
-anchors' digits are. The next digit is the anchor's whole surroundings: where these repeat,
-so do all strings within them. Only where the surroundings differ although the anchors
-agree, at the ends of repeated passages, are the single strings compared.
+A suffix array would bring equal strings together by sorting every suffix to its end. Here
+suffixes are only ordered as deep as the threshold length, by a radix sort that takes the most
+significant digit first. A suffix leaves the sort as soon as nothing else shares its digits;
+groups still together at the threshold are exactly the repeated strings.
+
+Most suffixes never enter the sort. Every string of the threshold length has an anchor: a
+position chosen by content, about one in 120 bytes. Strings can only be equal if what follows
+their anchors is, which deals the suffixes to tasks. Where an anchor's whole surroundings
+repeat, so do all strings within them. The others, at the ends of repeated passages, are sorted.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from lendscope.llm.common import NO_ID, in_slices, known_id, mix, read_table, st
 
 GROUP_ROWS = 50_000  # larger groups of differing surroundings are compared through a shuffle
 BLOCK_ROWS = 20_000  # surroundings compared at once, about
+SORTED_SUFFIXES = 2_000_000  # suffixes sorted at once, about
+DIGIT = 8  # bytes
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD = mix(np.arange(1, 257, dtype=np.uint64))
@@ -87,7 +88,7 @@ def anchors(hashes: Hashes, size: int, length: int) -> np.ndarray:
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """(id, twin, text); ``twin`` tells apart texts that share an id."""
     return docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.hash(text_column).alias("twin"), F.col(text_column).alias("text"))
+                       F.xxhash64(text_column).alias("twin"), F.col(text_column).alias("text"))
 
 
 def _find_anchors(length: int):
@@ -143,18 +144,50 @@ def _strings(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     return values, exist
 
 
+def repeated_suffixes(raw: bytes, start: np.ndarray, first_of_group: np.ndarray, depth: int) -> np.ndarray:
+    """Which suffixes of ``raw`` share their first ``depth`` bytes with another one of their group.
+
+    Suffixes are given by where they start, group after group; ``first_of_group`` marks where a group
+    begins. Each pass orders the suffixes that are still together by their next eight bytes.
+    """
+    digits = np.ndarray(len(raw) - DIGIT + 1, ">u8", raw, strides=(1,))
+    order, new = np.arange(len(start)), first_of_group.copy()
+    for offset in [*range(0, depth - DIGIT, DIGIT), depth - DIGIT]:  # the last digit may overlap the one before
+        if not len(order):
+            break
+        digit = digits[start[order] + offset].astype(np.uint64)
+        differs = np.r_[False, digit[1:] != digit[:-1]] & ~new
+        if differs.any():
+            group = np.cumsum(new) - 1
+            mixed = np.zeros(group[-1] + 1, bool)
+            mixed[group[differs]] = True
+            moving = np.flatnonzero(mixed[group])
+            by_digit = moving[np.lexsort((digit[moving], group[moving]))]
+            order[moving], digit[moving] = order[by_digit], digit[by_digit]
+            new[1:] |= digit[1:] != digit[:-1]
+        together = ~(new & np.r_[new[1:], True])
+        order, new = order[together], new[together]
+    return order
+
+
 def _compare(length: int):
     """Spans covered by repeated strings around anchors whose surroundings are unique."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        weight = rows["n"].to_numpy()
+        rows = rows.sort_values("gram", ignore_index=True)
+        sizes, left = np.fromiter(map(len, rows["bytes"]), np.int64, len(rows)), rows["left"].to_numpy()
+        raw, ends, gram = b"".join(rows["bytes"]), np.cumsum(sizes), rows["gram"].to_numpy()
         nearest, farthest = np.full(len(rows), length), np.full(len(rows), -1)
-        values, exist = _strings(rows, length)
-        for distance in range(values.shape[1]):
-            own = np.flatnonzero(exist[:, distance])
-            group = np.unique(values[own, distance], return_inverse=True)[1]
-            again = own[np.bincount(group, weight[own])[group] > 1]
-            nearest[again], farthest[again] = np.minimum(nearest[again], distance), distance
-        found = np.flatnonzero((weight == 1) & (farthest >= 0))
+        step = SORTED_SUFFIXES // len(rows) + 1
+        for first in range(0, length - length // 4 + 1, step):
+            # Equal strings start equally far before their anchors.
+            distance = np.arange(first, min(first + step, length - length // 4 + 1))[:, None]
+            start = ends - sizes + left - distance
+            column, row = np.nonzero((distance <= left) & (start + length <= ends))
+            new = np.r_[True, (column[1:] != column[:-1]) | (gram[row[1:]] != gram[row[:-1]])][:len(row)]
+            again = repeated_suffixes(raw, start[column, row], new, length)
+            np.minimum.at(nearest, row[again], first + column[again])
+            np.maximum.at(farthest, row[again], first + column[again])
+        found = np.flatnonzero((rows["n"].to_numpy() == 1) & (farthest >= 0))
         at = rows["at"].to_numpy()[found]
         # Two of an anchor's strings overlap at least at the anchor, so their union has no hole.
         return pd.DataFrame({"id": rows["id"].to_numpy()[found], "twin": rows["twin"].to_numpy()[found],
@@ -163,7 +196,7 @@ def _compare(length: int):
 
 
 def _compare_by_shuffle(rows: DataFrame, length: int) -> DataFrame:
-    """The same for groups that no single task should hold."""
+    """The same for groups that no single task should hold: all bytes of a string are one digit, and a shuffle deals by it."""
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), 1000):
@@ -172,7 +205,7 @@ def _compare_by_shuffle(rows: DataFrame, length: int) -> DataFrame:
                 row, distance = np.nonzero(exist)
                 yield part[["id", "twin", "at", "n"]].iloc[row].assign(distance=distance, value=values[exist].view(np.int64))
 
-    strings = rows.mapInPandas(listed, "id long, twin int, at long, n long, distance int, value long")
+    strings = rows.mapInPandas(listed, "id long, twin long, at long, n long, distance int, value long")
     again = strings.groupBy("distance", "value").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
     return (strings.where("n = 1").join(again, ["distance", "value"]).groupBy("id", "twin", "at")
             .agg(F.min("distance").alias("nearest"), F.max("distance").alias("farthest"))
@@ -183,10 +216,12 @@ def _compare_by_shuffle(rows: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Byte ranges covered by strings of ``length`` bytes that start anywhere else too.
 
-    Returns (id, twin, start, end); ranges of a document may overlap.
+    Returns (id, twin, start, end); ranges of a document may overlap. ``length`` is at least 8.
     """
+    if length < DIGIT:
+        raise ValueError(f"length must be at least {DIGIT}")
     texts = _texts(docs, id_column, text_column)
-    found = stored(texts.mapInPandas(_find_anchors(length), "id long, twin int, at long, right int, gram long, around long"),
+    found = stored(texts.mapInPandas(_find_anchors(length), "id long, twin long, at long, right int, gram long, around long"),
                    "repeat-anchors")
     # Stored, so that the join's two sides are plain shuffles, of which Spark can split hot partitions.
     shared = stored(found.groupBy("gram").count().where("count > 1").select("gram"), "repeat-grams")
@@ -201,10 +236,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
         "gram", "n", (F.col("kinds") > GROUP_ROWS).alias("large"), "one.at").alias("entry"))
         .groupBy("id", "twin").agg(F.collect_list("entry").alias("listed")))
     around = stored(texts.dropDuplicates(["id", "twin"]).join(wanted, ["id", "twin"]).mapInPandas(
-        _cut_out(length), "gram long, n long, large boolean, id long, twin int, at long, left long, bytes binary"),
+        _cut_out(length), "gram long, n long, large boolean, id long, twin long, at long, left long, bytes binary"),
         "repeat-surroundings")
     blocks = around.count() // BLOCK_ROWS + 1
-    span = "id long, twin int, start long, end long"
+    span = "id long, twin long, start long, end long"
     compared = (around.where("not large").groupBy(F.pmod(F.xxhash64("gram"), F.lit(blocks)))
                 .applyInPandas(_compare(length), span))
     return whole.unionByName(compared).unionByName(_compare_by_shuffle(around.where("large"), length))

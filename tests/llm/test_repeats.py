@@ -1,10 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lendscope.llm import repeats
-from lendscope.llm.repeats import remove_repeats
+from lendscope.llm.repeats import remove_repeats, repeated_suffixes
 from tests.llm.support import frame, prose
 
 
@@ -50,3 +51,18 @@ def test_odd_rows(spark):
     docs = frame(spark, [text, text, "other", None], [1, 1, 1, None])
     assert sorted((r["doc_id"] or 0, len(r["kept"])) for r in remove_repeats(docs, 80).collect()) == [(0, 0), (1, 0), (1, 0), (1, 5)]
     assert remove_repeats(frame(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("depth", [8, 13, 16, 29])
+def test_suffix_order_finds_equal_prefixes(depth):
+    rng = random.Random(depth)
+    raw = bytes(rng.choices(b"ab", k=300)) + b"a" * 60 + bytes(rng.choices(b"\x00\xff", k=200))
+    raw += raw[100:180]
+    start = np.arange(len(raw) - depth + 1)
+    group = np.sort(np.array(rng.choices(range(3), k=len(start))))
+    seen = Counter((g, raw[s:s + depth]) for g, s in zip(group.tolist(), start))
+    expected = [i for i, (g, s) in enumerate(zip(group.tolist(), start)) if seen[g, raw[s:s + depth]] > 1]
+    found = repeated_suffixes(raw, start, np.r_[True, group[1:] != group[:-1]], depth)
+    assert sorted(found.tolist()) == expected
+    prefixes = [(group[i], raw[i:i + depth]) for i in found.tolist()]
+    assert prefixes == sorted(prefixes)
