@@ -1,6 +1,7 @@
 """Running monitors over arriving application rows.
 
-Each monitor is a streaming aggregation whose state lives in Spark's
+The current version of each application is kept in a table that every batch merges its rows into.
+Each other monitor is a streaming aggregation whose state lives in Spark's
 checkpointed state store, so a restart neither loses nor double-counts rows.
 In update mode every micro-batch emits the groups it changed; ``foreachBatch``
 writes them under ``batch_id=N`` (overwriting only that batch's folder, so a
@@ -21,6 +22,7 @@ from lendscope.functions.text import normalize
 from lendscope.schemas import CREDIT_APPLICATIONS
 from lendscope.session import keep_state_on_disk, stream_dir
 from lendscope.sources.parquet import table_path
+from lendscope.streaming.current_applications import current_folder
 from lendscope.streaming.ingest import read_application_stream
 
 
@@ -49,36 +51,68 @@ def read_latest(spark: SparkSession, target: str, keys: Sequence[str], empty_sch
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _run(spark: SparkSession, name: str, source: str, updates: DataFrame, keys: Sequence[str], target: str | None,
-         checkpoint: str | None) -> DataFrame:
-    """Catch up with the source and return the current values.
+def _folders(spark: SparkSession, name: str, source: str, target: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Where a monitor keeps its values and its progress.
 
-    Changes and progress belong together: a stream that goes on from its checkpoint only writes
-    what is new, so both folders are given or neither.  By default each source has a fixed pair.
+    The two belong together: a stream that goes on from its checkpoint only writes what is new, so both
+    folders are given or neither.  By default each source has a fixed pair.
     """
     if (target is None) != (checkpoint is None):
         raise ValueError("give both target and checkpoint, or neither")
     if target is None:
         run = stream_dir(spark, name, source)
-        target, checkpoint = f"{run}/changes", f"{run}/checkpoint"
+        return f"{run}/changes", f"{run}/checkpoint"
+    return target, checkpoint
+
+
+def _run(spark: SparkSession, name: str, source: str, updates: DataFrame, keys: Sequence[str], target: str | None,
+         checkpoint: str | None) -> DataFrame:
+    """Catch up with the source and return the current values."""
+    target, checkpoint = _folders(spark, name, source, target, checkpoint)
     run_update_stream(updates, target, checkpoint)
     return read_latest(spark, target, keys, updates.schema)
 
 
-def application_state_updates(stream: DataFrame) -> DataFrame:
-    """Per application id: the row with the greatest received_at and the number of versions."""
-    cols = [f.name for f in CREDIT_APPLICATIONS.fields if f.name != "application_id"]
-    return (stream.filter(F.col("application_id").isNotNull()).groupBy("application_id")
-            .agg(F.max_by(F.struct(*cols), "received_at").alias("latest"), F.count(F.lit(1)).alias("versions"))
-            .select("application_id", *[F.col(f"latest.{c}").alias(c) for c in cols], "versions"))
+VERSION = ["received_at", *[f.name for f in CREDIT_APPLICATIONS.fields if f.name not in ("application_id", "received_at")]]
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Per application id: the row that landed last, and the sum of ``versions``.
+
+    Among different rows of the same landing time, the greatest by the other columns is taken.
+    """
+    latest = (rows.filter(F.col("application_id").isNotNull()).groupBy("application_id")
+              .agg(F.max(F.struct(*VERSION)).alias("latest"), F.sum("versions").alias("versions")))
+    order = [f.name for f in CREDIT_APPLICATIONS.fields if f.name != "application_id"]
+    return latest.select("application_id", *[F.col(f"latest.{c}").alias(c) for c in order], "versions")
+
+
+def upsert_applications(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Merge arriving rows into the table of current applications under ``target``.
+
+    Each batch reads the folder that the batch before it left and replaces the other one.  So the table never
+    takes more room than two copies, and a batch that was interrupted starts again from an untouched table.
+    """
+    spark, folder = batch.sparkSession, f"{target}/{batch_id % 2}"
+    rows = batch.withColumn("versions", F.lit(1).cast("long"))
+    if batch_id:
+        rows = rows.unionByName(spark.read.parquet(f"{target}/{(batch_id - 1) % 2}/applications"))
+    latest_versions(rows).write.mode("overwrite").parquet(f"{folder}/applications")
+    # Written last: from now on this folder is the current one.
+    spark.createDataFrame([(batch_id, folder)], "batch long, folder string").write.mode("overwrite").parquet(f"{folder}/done")
 
 
 def latest_application_state(spark: SparkSession, source_dir: str, target: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current version of every application, merged as rows arrive (latest landing wins)."""
+    target, checkpoint = _folders(spark, "current_applications", source_dir, target, checkpoint)
     stream = read_application_stream(spark, table_path(source_dir, "credit_applications"), max_files_per_trigger)
-    return _run(spark, "latest_application_state", source_dir, application_state_updates(stream), ["application_id"],
-                target, checkpoint)
+    (stream.writeStream.foreachBatch(lambda batch, number: upsert_applications(batch, number, target))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    folder = current_folder(spark, target)
+    if folder is None:
+        return latest_versions(spark.createDataFrame([], CREDIT_APPLICATIONS).withColumn("versions", F.lit(1).cast("long")))
+    return spark.read.parquet(f"{folder}/applications")
 
 
 def intake_updates(stream: DataFrame) -> DataFrame:

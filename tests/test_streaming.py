@@ -5,13 +5,15 @@ year, so that rows arrive over several micro-batches (late rows included).
 """
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from lendscope.schemas import CREDIT_APPLICATIONS
 from lendscope.streaming.ingest import ingest_applications
 from lendscope.streaming.monitors import (daily_landing_counts, latest_application_state, streaming_flag_counts,
-                                          yearly_intake_by_region)
+                                          upsert_applications, yearly_intake_by_region)
 from tests.support import assert_same
 
 
@@ -74,3 +76,24 @@ def test_daily_counts_with_a_watermark_on_ordered_landings(spark, testdata, tmp_
     out = daily_landing_counts(spark, source, target=str(tmp_path / "daily"), checkpoint=str(tmp_path / "ckpt"),
                                max_files_per_trigger=1, watermark="3 days")
     assert out.agg(F.sum("rows")).collect()[0][0] == raw.count()
+
+
+def test_current_applications_are_one_table_whatever_the_number_of_batches(spark, tmp_path):
+    source, table = tmp_path / "source", tmp_path / "table"
+    landing = source / "credit_applications.parquet"
+
+    def deliver(*rows):
+        typed = spark.createDataFrame([(i, float(amount), datetime(2020, 1, day)) for i, amount, day in rows],
+                                      "application_id long, loan_amount double, received_at timestamp")
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in CREDIT_APPLICATIONS.fields if f.name not in typed.columns]
+        typed.select("*", *others).select(*CREDIT_APPLICATIONS.names).coalesce(1).write.mode("append").parquet(str(landing))
+        state = latest_application_state(spark, str(source), str(table), str(tmp_path / "progress"))
+        return {tuple(r) for r in state.select("application_id", "loan_amount", "versions").collect()}
+
+    assert deliver((1, 10, 5), (2, 20, 5), (None, 1, 1)) == {(1, 10, 1), (2, 20, 1)}
+    assert deliver((1, 11, 4), (2, 21, 6)) == {(1, 10, 2), (2, 21, 2)}  # the older version arrives late
+    assert deliver((1, 10, 5), (3, 30, 1)) == {(1, 10, 3), (2, 21, 2), (3, 30, 1)}
+    upsert_applications(spark.read.parquet(str(landing)).limit(0), 3, str(table))
+    upsert_applications(spark.read.parquet(str(landing)).limit(0), 3, str(table))  # an interrupted batch runs twice
+    assert {p.name for p in table.iterdir()} == {"0", "1"}
+    assert spark.read.parquet(f"{table}/1/applications").count() == 3
