@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.support import frame, prose
 
@@ -30,3 +32,13 @@ def test_one_copy_of_a_text_with_many_copies_stays(spark):
     same = frame(spark, [f"{copied}\n{i}" for i in range(12)], [None] * 6 + [4] * 6)
     texts = [r["text"] for r in corpus_pipeline.drop_shared_lines(spark, same, "").collect()]
     assert sum(copied in t for t in texts) == 1 and len(texts) == 12
+
+
+def test_leaks_are_told_by_id_and_text(spark, tmp_path):
+    item = "made up words of one benchmark item that no other text would hold in this order"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["before " + item, "another text", "after " + item, None, "clean", item, item]
+    docs = frame(spark, texts, [1, 1, None, None, 2, 3, 3]).withColumn("key", F.lit("their own column"))
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left.collect()) == [(0, ""), (1, "another text"), (2, "clean")]
