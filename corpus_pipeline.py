@@ -44,9 +44,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, source_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item.
+
+    Id and text together tell which: a document without an id goes too, another text under the same id stays.
+    """
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    leaks = find_leaks(docs.select(key.alias("key"), "text"), read_table(spark, source_dir, "benchmark"), "key")
+    leaked = leaks.select("key").distinct()
+    return docs.join(leaked, key == leaked["key"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
