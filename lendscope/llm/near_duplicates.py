@@ -9,7 +9,8 @@ been compared. Documents joined by links, directly or through others, form a gro
 Groups may hold a large share of all documents, so pairs are never listed. Texts
 with equal shingle sets count once. A band bucket yields a forest that joins members
 with similar signatures, its trees grow together into families, and each family is
-compared exactly, in blocks of bounded size that again yield forests of links.
+compared exactly, in blocks of bounded size that again yield forests of links. In large
+families, members that some links already join are not compared with each other again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.common import hash_words, in_slices, keyed, known_id, mix, read_table, shingle_hashes, stored, text_bytes
@@ -104,7 +105,7 @@ def _bucket_forests(least_matches: int) -> Callable[[Iterator[pd.DataFrame]], It
     """Edges between members of a bucket whose signatures agree often enough; rows come sorted by bucket."""
     def edges(rows: pd.DataFrame) -> Iterator[tuple]:
         bucket, sets = rows["bucket"].to_numpy(), rows["set_hash"].tolist()
-        signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+        signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), BANDS * ROWS)
         cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(rows)]
         for start, end in zip(cuts, cuts[1:]):
             own = signature[start:end]
@@ -160,7 +161,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     """Group documents whose word shingles are at least ``percent`` % alike (Jaccard), links being transitive.
 
     Returns one row per input row: the id, ``n_shingles``, ``component_id`` (smallest id of
-    the group) and ``text_hash`` (identifies the text next to the id).
+    the group), ``text_hash`` (identifies the text next to the id) and ``component_hash`` (that
+    of the group's first document).
 
     Texts without words, empty or NULL, are linked with nothing. Rows with the same id and
     text are one document; the same id with another text is another document. A missing id
@@ -189,26 +191,56 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     families = grown.unionByName(grown.select(F.col("root").alias("node"), "root").distinct())
 
     families = families.join(classes.select(F.col("set_hash").alias("node"), "n_shingles", "first"), "node")
-    sizes = families.groupBy("root").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"))
-    # Every two parts of a family meet in a block; most families are a single part.
-    blocks = (families.join(sizes, "root")
-              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select(F.col("node").alias("set_hash"), "first.id", "first.text_hash", "root",
-                      F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    links = (blocks.join(texts, ["id", "text_hash"])
-             .groupBy("root", "low", "high").applyInPandas(_exact_links(width, percent), "a binary, b binary"))
-    joined = connected_components(links)
+    joined = connected_components(_family_links(families, texts, _exact_links(width, percent)))
 
     rooted = classes.join(joined, classes["set_hash"] == joined["node"], "left").select(
-        "set_hash", F.coalesce("root", "set_hash").alias("root"), "first.id")
-    least_ids = rooted.groupBy("root").agg(F.min("id").alias("component"))
-    components = rooted.join(least_ids, "root").select("set_hash", "component")
+        "set_hash", F.coalesce("root", "set_hash").alias("root"), "first")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("kept"))
+    components = rooted.join(firsts, "root").select("set_hash", "kept")
     return (signed.select("id", "text_hash", "n_shingles", "set_hash").join(components, "set_hash", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-            .select(known_id("id").alias(id_column), "n_shingles", known_id("component").alias("component_id"),
-                    "text_hash"))
+            .withColumn("kept", F.coalesce("kept", F.struct("id", "text_hash")))
+            .select(known_id("id").alias(id_column), "n_shingles", known_id("kept.id").alias("component_id"),
+                    "text_hash", F.col("kept.text_hash").alias("component_hash")))
+
+
+def _parts() -> Column:
+    """How many blocks of bounded size the rows of a group need."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _family_links(families: DataFrame, texts: DataFrame, exact: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Links (a, b) that join the members of each family exactly as comparing all of its pairs would.
+
+    A small family is one block. A large one is cut into several, and a few of its members go
+    into every block: mostly they link all others at once. What then stands apart from the
+    family's largest group is compared with the whole family, the group itself is not again.
+    """
+    def compared(blocks: DataFrame) -> DataFrame:
+        rows = blocks.select(F.col("node").alias("set_hash"), "first.id", "first.text_hash", "root", "part", "other")
+        return rows.join(texts, ["id", "text_hash"]).groupBy("root", "part", "other").applyInPandas(exact, "a binary, b binary")
+
+    sizes = families.groupBy("root").agg(_parts().alias("parts"), F.count("*").alias("members"))
+    families = stored(families.join(sizes, "root").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)")), "families")
+    everywhere = (families.where("parts > 1")
+                  .where("pmod(xxhash64(node, 1), members) < greatest(3, members / parts / 100)")
+                  .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    blocks = families.unionByName(everywhere).withColumn("other", F.lit(0)).dropDuplicates(["node", "part"])
+    links = stored(compared(blocks), "family-links")
+
+    large = families.where("parts > 1")
+    if large.isEmpty():
+        return links
+    found = connected_components(links).withColumnRenamed("root", "found")
+    large = stored(large.join(found, "node", "left").withColumn("found", F.coalesce("found", "node")), "family-groups")
+    main = large.groupBy("root", "found").count().groupBy("root").agg(F.max_by("found", F.struct("count", "found")).alias("main"))
+    apart = large.join(main, "root").where("found != main")
+    others = apart.groupBy("root").agg(_parts().alias("others"))
+    again = (apart.join(others, "root").withColumn("other", F.expr("cast(pmod(xxhash64(node, 2), others) as int)"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    whole = large.join(others, "root").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+    columns = ["node", "first", "root", "part", "other"]
+    blocks = again.select(columns).unionByName(whole.select(columns)).dropDuplicates(["node", "part", "other"])
+    return links.unionByName(compared(blocks))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

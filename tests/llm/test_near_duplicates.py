@@ -54,6 +54,25 @@ def test_large_buckets_become_one_family(spark, monkeypatch):
     assert [got[i + 1] for i in range(len(texts))] == brute_force(texts)[1]
 
 
+def test_large_family_is_not_copied_for_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 50)
+    exact, compared = near_duplicates._exact_links, spark.sparkContext.accumulator(0)
+
+    def counted(width, percent):
+        links = exact(width, percent)
+
+        def run(rows):
+            compared.add(len(rows))
+            return links(rows)
+        return run
+
+    monkeypatch.setattr(near_duplicates, "_exact_links", counted)
+    base = prose(random.Random(7), 120)
+    docs = frame(spark, [f"{base} {i}" for i in range(1000)])
+    assert {r["component_id"] for r in near_duplicate_groups(docs).collect()} == {1}
+    assert 1000 <= compared.value < 1300
+
+
 def test_odd_rows(spark):
     text = "one two three four five six"
     docs = frame(spark, [text, text, text, "other words", None], [7, 7, None, 7, None])
