@@ -50,6 +50,14 @@ def known_id(column: str) -> Column:
     return F.when(F.col(column) != NO_ID, F.col(column))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as no column of the documents has."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def text_bytes(text: str | None) -> bytes:
     """UTF-8 bytes of a text; a missing text is empty."""
     return text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""

@@ -7,8 +7,8 @@ leave their shard's filter, so every decision can be reversed.
 
 Documents are cleaned in one scan against the filters. The few lines below the limit
 that the filters mistake for frequent ones are found in the count table beforehand and
-sent along, which makes the answers exact. Filters too large to send to every task give
-way to a join with the count table.
+sent along, which makes the answers exact. When the filters are too large to send to every
+task, lines go to the filter of their shard instead, and a shard with many lines is copied.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import cuckoo
-from lendscope.llm.common import NO_ID, in_slices, keyed, read_table, stored, text_bytes, with_columns
+from lendscope.llm.common import NO_ID, free_name, in_slices, keyed, read_table, stored, text_bytes, with_columns
 
 SHARD_KEYS = 100_000  # frequent lines a shard is laid out for
 SHARD_BUCKETS = 1 << 16  # room for 262,144 lines, so that a shard can grow
 SENT_BYTES = 64 << 20  # most bytes of filters and of mistaken lines that every task receives
+GROUP_LINES = 2_000_000  # lines that one copy of a shard's filter is asked for, about
 BLANK = b" \t\n\v\f\r"
 KEY = np.dtype([("high", "<i8"), ("low", "<i8")])
 
@@ -124,17 +125,26 @@ def _member(tables: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _without_lines(docs: DataFrame, text_column: str, dropped: Callable[[pa.RecordBatch, list[list[bytes]]], np.ndarray]) -> DataFrame:
-    """Rebuild texts; ``dropped`` marks the lines to drop among all lines of the given rows."""
+def _in_keys(own: list[bytes], keys: list[dict] | None) -> np.ndarray:
+    """Which of a text's lines have one of the given keys."""
+    return np.isin(line_keys(own), np.array([(k["high"], k["low"]) for k in keys or []], KEY))
+
+
+def _without_lines(docs: DataFrame, text_column: str, dropped: Callable[[pa.RecordBatch, list[list[bytes]]], np.ndarray],
+                   spared: str | None = None) -> DataFrame:
+    """Rebuild texts; ``dropped`` marks the lines to drop among all lines of the given rows.
+
+    The column ``spared`` may hold keys of lines that stay in their document all the same.
+    """
     def rebuild(rows: pa.RecordBatch) -> list:
         texts = rows.column(text_column).to_pylist()
         lines = [text_bytes(t).split(b"\n") for t in texts]
         sizes = [len(own) for own in lines]
         gone = np.split(dropped(rows, lines), np.cumsum(sizes)[:-1])
-        if "_first" in rows.schema.names:  # lines that stay in this document
-            for own, marks, first in zip(lines, gone, rows.column("_first").to_pylist()):
-                if first:
-                    marks &= ~np.isin(line_keys(own), np.array([(k["high"], k["low"]) for k in first], KEY))
+        if spared:
+            for own, marks, keys in zip(lines, gone, rows.column(spared).to_pylist()):
+                if keys:
+                    marks &= ~_in_keys(own, keys)
         kept = [b"\n".join([x for x, g in zip(own, marks.tolist()) if not g]).decode() if marks.any() else t or ""
                 for t, own, marks in zip(texts, lines, gone)]
         return [sizes, [int(marks.sum()) for marks in gone], kept]
@@ -167,23 +177,25 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_column: str = "doc
 
     So no text is lost, however many copies of it there are.
     """
-    first = first_holders(docs, index, id_column, text_column).select(
-        F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash"), F.col("lines").alias("_first"))
-    key = ((F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID)) == F.col("_id"))
-           & (F.xxhash64(docs[text_column]) == F.col("_text_hash")))
-    return drop_frequent_lines(docs.join(first, key, "left").drop("_id", "_text_hash"), index, text_column).drop("_first")
+    first = first_holders(docs, index, id_column, text_column)
+    spared = free_name(docs, "spared")
+    key = ((F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID)) == first["id"])
+           & (F.xxhash64(docs[text_column]) == first["text_hash"]))
+    marked = docs.join(first, key, "left").select(*[docs[c] for c in docs.columns], first["lines"].alias(spared))
+    return drop_frequent_lines(marked, index, text_column, spared).drop(spared)
 
 
-def drop_frequent_lines(docs: DataFrame, index: LineIndex, text_column: str = "text") -> DataFrame:
+def drop_frequent_lines(docs: DataFrame, index: LineIndex, text_column: str = "text", spared: str | None = None) -> DataFrame:
     """Remove every line that at least ``index.min_documents`` indexed documents hold.
 
     The documents must be part of the index. Adds ``n_lines``, ``n_dropped`` and ``kept_text``, the
     other lines joined by line feeds; columns of these names that the documents have are replaced.
-    Blank lines always stay. A missing or empty text is one blank line.
+    Blank lines always stay, and so do those whose keys a document's column ``spared`` lists, if there
+    is one. A missing or empty text is one blank line.
     """
     spark, frequent = docs.sparkSession, f"n_docs >= {index.min_documents}"
     if index.shards * SHARD_BUCKETS * cuckoo.SLOTS * 4 > SENT_BYTES:
-        return _cleaned_by_join(docs, text_column, index.counts.where(frequent))
+        return _cleaned_by_shard(docs, text_column, index, spared)
     shards = np.zeros((index.shards, SHARD_BUCKETS, cuckoo.SLOTS), np.uint32)
     for shard, cells in index.filters.toLocalIterator():
         shards[shard] = np.frombuffer(cells, np.uint32).reshape(-1, cuckoo.SLOTS)
@@ -198,7 +210,7 @@ def drop_frequent_lines(docs: DataFrame, index: LineIndex, text_column: str = "t
     others = index.counts.where(f"not ({frequent})").select("high", "low")
     wrong = others.mapInPandas(mistaken, "high long, low long").limit(SENT_BYTES // 64 + 1).collect()
     if len(wrong) > SENT_BYTES // 64:
-        return _cleaned_by_join(docs, text_column, index.counts.where(frequent))
+        return _cleaned_by_shard(docs, text_column, index, spared)
     exceptions = np.array([tuple(r) for r in wrong], KEY)
 
     def by_filter(rows: pa.RecordBatch, lines: list[list[bytes]]) -> np.ndarray:
@@ -207,30 +219,57 @@ def drop_frequent_lines(docs: DataFrame, index: LineIndex, text_column: str = "t
         hit[hit] = ~np.isin(keys[hit], exceptions)
         return hit
 
-    return _without_lines(docs, text_column, by_filter)
+    return _without_lines(docs, text_column, by_filter, spared)
 
 
-def _cleaned_by_join(docs: DataFrame, text_column: str, frequent: DataFrame) -> DataFrame:
-    """The same result by joining each line with the frequent lines, whatever their number."""
-    def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in in_slices(batches, "text"):
-            for text_hash, text in zip(part["_hash"], part["text"]):
-                keys = line_keys(text_bytes(text).split(b"\n"))
-                yield pd.DataFrame({"_hash": text_hash, "line": np.arange(len(keys)), "high": keys["high"], "low": keys["low"]})
+def _held(index: LineIndex, lines: DataFrame) -> DataFrame:
+    """Those of the lines (high, low, text_hash) that the filter of their shard holds.
+
+    No line may come up more often than documents hold it: their number tells how many
+    copies of a filter share the work, so that not even a line of all documents is one task's.
+    """
+    shard = F.expr(f"pmod(high, {index.shards})").alias("shard")
+    copies = index.counts.groupBy(shard).agg(F.ceil(F.sum("n_docs") / GROUP_LINES).cast("int").alias("copies"))
+    filters = index.filters.join(copies, "shard").select(
+        "shard", "cells", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    dealt = lines.withColumn("shard", shard).join(copies, "shard").select(
+        *lines.columns, "shard", F.expr("cast(pmod(xxhash64(high, text_hash), copies) as int)").alias("copy"))
+
+    columns = lines.columns
+
+    def run(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[columns]
+        if not len(rows) or not len(own):
+            return rows[:0]
+        table = np.frombuffer(own["cells"].iloc[0], np.uint32).reshape(-1, cuckoo.SLOTS)
+        return rows[cuckoo.contains(table, *cuckoo.place(rows["high"].to_numpy(), rows["low"].to_numpy(), len(table)))]
 
-    def by_position(rows: pa.RecordBatch, lines: list[list[bytes]]) -> np.ndarray:
-        out = [np.zeros(len(own), bool) for own in lines]
-        for marks, at in zip(out, rows.column("_gone").to_pylist()):
-            marks[np.array(at or [], np.int64)] = True
-        return np.concatenate(out)
+    return dealt.groupBy("shard", "copy").cogroup(filters.groupBy("shard", "copy")).applyInPandas(run, lines.schema)
+
+
+def _cleaned_by_shard(docs: DataFrame, text_column: str, index: LineIndex, spared: str | None) -> DataFrame:
+    """The same result with lines sent to the filters, whatever the size of these."""
+    def distinct_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in in_slices(batches, "text"):
+            for text_hash, text in zip(part["text_hash"], part["text"]):
+                keys = np.unique(line_keys(text_bytes(text).split(b"\n")))
+                keys = keys[(keys["high"] != 0) | (keys["low"] != 0)]
+                yield pd.DataFrame({"high": keys["high"], "low": keys["low"], "text_hash": text_hash})
 
     # Equal texts lose the same lines, so one of them is enough to look at.
-    hashed = docs.withColumn("_hash", F.md5(F.coalesce(text_column, F.lit(""))))
-    lines = hashed.select("_hash", F.col(text_column).alias("text")).dropDuplicates(["_hash"]).mapInPandas(
-        positions, "_hash string, line long, high long, low long")
-    gone = (lines.join(frequent.select("high", "low"), ["high", "low"]).groupBy("_hash")
-            .agg(F.collect_list("line").alias("_gone")))
-    return _without_lines(hashed.join(gone, "_hash", "left"), text_column, by_position).drop("_hash", "_gone")
+    text_hash, gone = free_name(docs, "text_hash"), free_name(docs, "gone")
+    hashed = docs.withColumn(text_hash, F.md5(F.coalesce(text_column, F.lit(""))))
+    lines = (hashed.select(F.col(text_hash).alias("text_hash"), F.col(text_column).alias("text")).dropDuplicates(["text_hash"])
+             .mapInPandas(distinct_lines, "high long, low long, text_hash string"))
+    others = index.counts.where(f"n_docs < {index.min_documents}").select("high", "low", F.lit("").alias("text_hash"))
+    mistaken = _held(index, others).select("high", "low")
+    found = (_held(index, lines).join(mistaken, ["high", "low"], "left_anti").groupBy(F.col("text_hash").alias(text_hash))
+             .agg(F.collect_list(F.struct("high", "low")).alias(gone)))
+
+    def by_key(rows: pa.RecordBatch, lines: list[list[bytes]]) -> np.ndarray:
+        return np.concatenate([_in_keys(own, keys) for own, keys in zip(lines, rows.column(gone).to_pylist())])
+
+    return _without_lines(hashed.join(found, text_hash, "left"), text_column, by_key, spared).drop(text_hash, gone)
 
 
 def drop_shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from lendscope.llm import cuckoo, lines
-from lendscope.llm.lines import drop_frequent_lines, empty_index
+from lendscope.llm.lines import drop_frequent_lines, drop_repeated_lines, empty_index
 from tests.llm.support import frame, prose
 
 BLANK = " \t\n\v\f\r"
@@ -39,7 +39,8 @@ def cleaned(docs, index):
 
 @pytest.mark.parametrize("sent_bytes", [lines.SENT_BYTES, 0])
 def test_equals_brute_force_and_is_reversible(spark, monkeypatch, sent_bytes):
-    monkeypatch.setattr(lines, "SENT_BYTES", sent_bytes)  # 0: the join instead of the filters
+    monkeypatch.setattr(lines, "SENT_BYTES", sent_bytes)  # 0: lines go to the filters instead
+    monkeypatch.setattr(lines, "GROUP_LINES", 50)  # several copies of each filter
     texts, more = made_up_texts(), made_up_texts(4)
     docs, added = frame(spark, texts), frame(spark, more)
     index = empty_index(spark, 12).add(docs)
@@ -58,6 +59,17 @@ def test_overfull_shards_are_laid_out_anew(spark, monkeypatch):
     assert cleaned(frame(spark, texts), index) == brute_force(texts, texts, 2)
 
 
+@pytest.mark.parametrize("sent_bytes", [lines.SENT_BYTES, 0])
+def test_first_holder_keeps_its_lines_beside_clashing_columns(spark, monkeypatch, sent_bytes):
+    monkeypatch.setattr(lines, "SENT_BYTES", sent_bytes)
+    docs = frame(spark, ["own\nshared", "shared\nx", "shared"], [3, 2, 4]).selectExpr(
+        "*", "'a' as id", "'b' as text_hash", "'c' as lines", "'d' as spared", "'e' as gone")
+    got = drop_repeated_lines(docs, empty_index(spark, 3).add(docs))
+    assert got.columns == [*docs.columns, "n_lines", "n_dropped", "kept_text"]
+    assert {(r["doc_id"], r["kept_text"], r["spared"], r["gone"]) for r in got.collect()} == {
+        (3, "own", "d", "e"), (2, "shared\nx", "d", "e"), (4, "", "d", "e")}
+
+
 def test_no_documents_and_repeated_rows(spark):
     none = frame(spark, [])
     assert drop_frequent_lines(none, empty_index(spark).add(none)).count() == 0
