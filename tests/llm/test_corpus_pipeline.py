@@ -42,3 +42,14 @@ def test_leaks_are_told_by_id_and_text(spark, tmp_path):
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert left.columns == docs.columns
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left.collect()) == [(0, ""), (1, "another text"), (2, "clean")]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(8)
+    copied, other = prose(rng, 80), prose(rng, 60)
+    texts = [copied] * 4 + [copied + " more", other, other, other, "own words", "own words", None]
+    docs = frame(spark, texts, [5, 5, None, 9, 4, None, None, None, 7, 7, 8]).withColumn("copies", F.lit("their own column"))
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == {(4, copied + " more"), (None, other), (7, "own words"), (8, None)}
+    assert left.count() == 4
