@@ -36,11 +36,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id", "text_hash").distinct()
-    key = (docs["doc_id"] == others["doc_id"]) & (F.xxhash64(docs["text"]) == others["text_hash"])
-    return docs.join(others, key, "left_anti")
+    """Keep the first document of each group of near duplicates.
+
+    Rows with the same text and the same id, or none, are one document, of which one row stays.
+    """
+    groups = near_duplicate_groups(docs).where("doc_id <=> component_id and text_hash = component_hash")
+    kept = stored(groups.groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies")), "first-of-groups")
+
+    def rows(condition: str) -> DataFrame:
+        keys = kept.where(condition)
+        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_hash"]), "left_semi")
+
+    return rows("copies = 1").unionByName(rows("copies > 1").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
