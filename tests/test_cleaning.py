@@ -151,3 +151,9 @@ def test_exact_median_when_both_sketch_levels_are_approximate(spark):
     for g in ("x", "y"):
         vals = sorted(v for gg, v in rows if gg == g and v is not None)
         assert got[g] == vals[-(-len(vals) // 2) - 1]
+
+
+def test_medians_of_kept_rows_come_from_the_deciding_columns(spark, tmp_path, capsys):
+    spark.createDataFrame([], CREDIT_HISTORY).write.parquet(f"{tmp_path}/history")
+    clean_credit_history(spark.read.parquet(f"{tmp_path}/history")).explain()
+    assert "ReadSchema: struct<applicant_id:bigint,credit_score:int>" in capsys.readouterr().out
