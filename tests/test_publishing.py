@@ -36,3 +36,8 @@ def test_a_fact_row_without_its_natural_key_fails_the_checks(spark):
     facts = star.fact_from(silver).limit(5)
     keyless = facts.withColumn("applicant_key", star.applicant_key(F.lit(None).cast("long")))
     assert keyless.where("applicant_key is null").count() == 5
+
+
+def test_reports_start_from_facts_without_surrogate_keys(spark, published):
+    facts = star.facts_of(star.stored_star(spark, "published_by_test"))
+    assert not [c for c in facts.columns if c.endswith("_key")] and facts.count() == spark.table("published_by_test.fact_loan_application").count()
