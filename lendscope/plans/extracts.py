@@ -26,8 +26,9 @@ def hide_rare_people(facts: DataFrame, least: int = 20) -> DataFrame:
     random order, so their place tells nothing.
     """
     spark = facts.sparkSession
-    rows = facts.select(*[F.col(c).cast("string").alias(c) for c in IDENTIFYING], *PUBLISHED)
     path = scratch_dir(spark, "identifying_values")
+    facts.select(*[F.col(c).cast("string").alias(c) for c in IDENTIFYING], *PUBLISHED).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")  # read twice, so the facts are built once
     rows.groupBy(*IDENTIFYING).agg(F.count(F.lit(1)).alias("n")).withColumn("hidden", F.lit(None).cast("int")).write.parquet(f"{path}/0")
     counts = spark.read.parquet(f"{path}/0")
     for hidden in range(len(IDENTIFYING) + 1):
@@ -44,6 +45,5 @@ def hide_rare_people(facts: DataFrame, least: int = 20) -> DataFrame:
 
 def anonymised_loan_extract(spark: SparkSession, source_dir: str, target: str | None = None, least: int = 20) -> DataFrame:
     """Write and return the extract as a table of its own."""
-    silver = build_silver(spark, source_dir, CleaningOptions())
-    facts = fact_with_attributes(silver).join(silver.profiles.select("applicant_id", "gender"), "applicant_id")
+    facts = fact_with_attributes(build_silver(spark, source_dir, CleaningOptions()), "gender")
     return publish(spark, "anonymised_loan_extract", hide_rare_people(facts, least), EXTRACT_COMMENT, target)

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from lendscope.plans.extracts import hide_rare_people
 
 
@@ -25,3 +27,11 @@ def test_equals_a_row_by_row_version(spark):
         got = Counter(tuple(r)[:4] for r in hide_rare_people(spark.createDataFrame(rows, schema), least).collect())
         assert got == Counter(hidden_by_hand(rows, least)) and all(n >= least for n in got.values())
         assert count - sum(got.values()) < least
+
+
+def test_loans_are_read_once(spark):
+    # Regions that differ each time they are read, made up to tell a second reading.
+    fresh = F.udf(lambda _: str(random.random()), "string").asNondeterministic()
+    loans = spark.range(40).select(fresh("id").alias("region"), F.lit(2019).alias("year"), F.lit("a").alias("age"), F.lit("F").alias("gender"),
+                                   F.lit("SMALL").alias("loan_size_category"), F.lit("Low").alias("risk_category"), F.lit(0).alias("previous_default_flag"))
+    assert hide_rare_people(loans).count() == 40
