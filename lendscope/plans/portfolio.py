@@ -149,7 +149,7 @@ GROUP_ATTRIBUTES = ["gender", "age", "region", "loan_type", "loan_purpose", "loa
 
 def default_groups(silver: Silver, least_loans: int = 100, least_surprise: float = 4.0) -> DataFrame:
     """Borrower groups whose default rate none of their wider groups explains."""
-    facts = fact_with_attributes(silver).join(silver.profiles.select("applicant_id", "gender"), "applicant_id")
+    facts = fact_with_attributes(silver, "gender")
     found = unexpected_groups(facts, GROUP_ATTRIBUTES, F.col("previous_default_flag") == 1, least_loans, least_surprise)
     return found.withColumnsRenamed({"row_count": "loan_count", "event_count": "default_count"})
 
