@@ -6,6 +6,7 @@ import pytest
 
 from lendscope.operators.cleaning import dedup_by_key
 from lendscope.plans import silver, star
+from lendscope.plans.reconciliation import LAYER_DATABASES, reconcile, row_reconciliation
 from lendscope.plans.refresh import medallion_refresh
 from lendscope.schemas import RAW_ID_COLUMN, RAW_SCHEMAS
 from lendscope.sources.parquet import gather_by_key
@@ -38,7 +39,7 @@ def test_fact_broadcasts_the_small_economic_dimension(spark, testdata, capsys):
 @pytest.fixture
 def raw_tables(spark, tmp_path):
     """Small raw tables: id 1 twice alike, id 3 without a profile, and a row without an id."""
-    values = {"string": "360", "int": 2019, "bigint": 1, "double": 5.0}
+    values = {"string": "360", "int": 600, "double": 5.0}
     for table, schema in RAW_SCHEMAS.items():
         ids = [1, 1, 2, None] + [3] * (table != "applicant_profiles")
         key = RAW_ID_COLUMN.get(table)
@@ -62,3 +63,21 @@ def test_gathered_rows_keep_their_texts(spark):
     gathered = gather_by_key(df, 4, "id")
     assert gathered.schema.simpleString() == df.schema.simpleString()
     assert sorted(gathered.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_reconciliation_counts_rows_where_they_are_stored(spark, raw_tables, tmp_path, capsys):
+    counts = {(r.table_name, r.outcome): r.row_count for r in row_reconciliation(spark, raw_tables, f"{tmp_path}/tables").collect()}
+    assert len(counts) == 32
+    for table in RAW_ID_COLUMN:
+        found = {outcome: n for (name, outcome), n in counts.items() if name == table and n}
+        absent = {} if table == "applicant_profiles" else {"no_profile": 1}
+        assert found == {"repeated_row": 1, "missing_id": 1, "in_fact": 2, **absent}
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        exchanges = plan_text(reconcile(spark, LAYER_DATABASES), capsys).split("\n\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    moved = [e for e in exchanges if ") Exchange\n" in e and "hashpartitioning" in e]
+    assert moved
+    assert not [e for e in moved if "rows" in e or "loan_purpose" in e or "credit_type" in e or "gender" in e]
