unexpected_default_groups: count groups without a full cube

Symptom: One task could hold every combination of eight attributes, each in 256 groups, and spills once that outgrows its memory.
Evidence: On 0.012 GB the profiler stopped the query at 0.39 GB of disk, with 274 MB shuffled and 337 MB held by the largest task, all still growing.
Fix: Attributes are opened two at a time, equal combinations are added up in between, and those in groups that are already too small are left behind.
Effect: at 1 GB of input CPU 7118 -> 1958 s, shuffle 15.25 -> 10.59 GB, spill 6.03 -> 0.00 GB, read 2.08 -> 2.24 GB, longest task 484 -> 10 s, peak JVM execution memory of a task 1481 -> 491 MB; at 6 GB of input CPU 18852 -> 6168 s, shuffle 57.89 -> 48.81 GB, spill 17.18 -> 0.00 GB, read 12.08 -> 12.42 GB, longest task 1130 -> 24 s, peak JVM execution memory of a task 3129 -> 940 MB; with hot keys, at 1 GB of input CPU 6379 -> 1940 s, shuffle 14.50 -> 10.15 GB, spill 5.34 -> 0.00 GB, read 2.06 -> 2.22 GB, longest task 405 -> 12 s, peak JVM execution memory of a task 1380 -> 491 MB.

@@ -37,9 +37,8 @@ def unexpected_groups(rows: DataFrame, attributes: Sequence[str], event: Column,
         counted = counted.join(frequent, name, "left").withColumn(name, F.when(F.col("_often"), F.col(name)).otherwise(RARE)).drop("_often")
     counted = counted.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
 
-    key = F.array(*[F.coalesce(n, F.lit(OPEN)) for n in names]).alias("key")
-    groups = counted.cube(*names).agg(F.sum("n").alias("n"), F.sum("d").alias("d")).filter(F.col("n") >= least_rows)
-    groups.select(key, "n", "d").filter(~F.array_contains("key", RARE)).write.parquet(f"{path}/groups")
+    groups = frequent_groups(counted, names, least_rows, path)
+    groups.select(F.array(*names).alias("key"), "n", "d").write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
 
     opened = [F.when(F.col("key")[i] != OPEN, F.concat(F.slice("key", 1, i), F.array(F.lit(OPEN)), F.slice("key", i + 2, len(names))))
@@ -54,6 +53,28 @@ def unexpected_groups(rows: DataFrame, attributes: Sequence[str], event: Column,
                          F.col("n").alias("row_count"), F.col("d").alias("event_count"), "surprise")
 
 
+def frequent_groups(counted: DataFrame, names: Sequence[str], least_rows: int, path: str) -> DataFrame:
+    """Counts of all groups with ``least_rows`` rows or more, from the counts per combination of values.
+
+    Attributes are opened two at a time, and combinations that become equal are added up before the next two. A
+    combination is left behind once the attributes done so far already make too small a group, as closing more of them
+    only makes it smaller. A cube would instead hold every combination in 2^attributes groups, most of them too small.
+    """
+    for i in range(0, len(names), 2):
+        now, later = names[i:i + 2], names[i + 2:]
+        if others := [*names[:i], *later]:
+            counted = counted.repartition(*others)  # what becomes equal is together before rows are multiplied
+        for name in now:
+            counted = counted.withColumn(name, F.explode(F.array(name, F.lit(OPEN)))).filter(F.col(name) != RARE)
+        counted = counted.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
+        if later:
+            counted.write.parquet(f"{path}/opened_{i}")
+            counted, done = counted.sparkSession.read.parquet(f"{path}/opened_{i}"), names[:i + 2]
+            frequent = counted.groupBy(*done).agg(F.sum("n").alias("_n")).filter(F.col("_n") >= least_rows)
+            counted = counted.join(frequent, done, "left_semi")
+    return counted.filter(F.col("n") >= least_rows)
+
+
 def sql_for_groups(source: str, attributes: Sequence[str], event: str, least_rows: int, least_surprise: float) -> str:
     """Reference SQL for the same groups, by full enumeration."""
     closed = [f"1 - grouping({a})" for a in attributes]
