@@ -2,10 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lendscope.llm import repeats
-from lendscope.llm.repeats import remove_repeats, repeated_suffixes
+from lendscope.llm.repeats import remove_repeats, repeated_suffixes, shared_lengths
 from tests.llm.support import frame, prose
 
 
@@ -66,3 +67,31 @@ def test_suffix_order_finds_equal_prefixes(depth):
     assert sorted(found.tolist()) == expected
     prefixes = [(group[i], raw[i:i + depth]) for i in found.tolist()]
     assert prefixes == sorted(prefixes)
+
+
+def test_shared_lengths():
+    rng = random.Random(5)
+    texts = [b"", b"", b"\0", b"\0\0", *[bytes(rng.choices(b"\0a", k=rng.randrange(12))) for _ in range(2500)], b"b" * 30]
+    group = np.array([rng.randrange(600) for _ in texts[1:]] + [700])
+
+    def shared(a, b):
+        return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+    expected = [max([0, *(shared(t, u) for j, (u, h) in enumerate(zip(texts, group)) if h == g and j != i)])
+                for i, (t, g) in enumerate(zip(texts, group.tolist()))]
+    assert shared_lengths(texts, group).tolist() == expected
+
+
+def test_only_suffixes_that_can_repeat_are_sorted(monkeypatch):
+    sorted_suffixes = []
+
+    def counted(raw, start, *more):
+        sorted_suffixes.append(len(start))
+        return repeated_suffixes(raw, start, *more)
+
+    monkeypatch.setattr(repeats, "repeated_suffixes", counted)
+    # Two texts share 20 bytes before an anchor and 30 from there on, so of length 40 only those from 10 to 20 before it.
+    around = [b"x" * 10 + b"s" * 50 + b"1" * 10, b"y" * 10 + b"s" * 50 + b"2" * 10, b"z" * 30 + b"q" * 40]
+    rows = pd.DataFrame({"gram": [1, 1, 2], "n": 1, "id": [1, 2, 3], "twin": 0, "at": 100, "left": 30, "bytes": around})
+    found = repeats._compare(40)(rows)
+    assert found.values.tolist() == [[1, 0, 80, 130], [2, 0, 80, 130]] and sum(sorted_suffixes) == 22
